@@ -15,7 +15,7 @@ from pyspark.sql.types import DecimalType
 from marginlab.config import DEFAULT_CONFIG, PnlConfig
 from marginlab.functions.columns import dbl, zero_if_null
 from marginlab.operators.shares import join_on_scope
-from marginlab.plans.standard_cost import standard_cost_rates
+from marginlab.plans.standard_cost import STD_COST_CTE, standard_cost_rates
 from marginlab.sources.tables import Tables, in_range, tables
 
 LINE_COLUMNS = ["record_id", "fisc_per", "customer", "material", "sales_doc_type", "plant", "mktg_vol_pc",
@@ -145,3 +145,16 @@ select record_id, fisc_per, customer, material, n_lines,
        case when tot = 0 then 1.0 / n_lines else cast(mktg_vol_pc as double) / cast(tot as double) end as line_mix
 from m
 """
+
+VOLUME_MEASURES_SQL = f"""
+with {SALES_LINES_CTE}, {STD_COST_CTE},
+v as (select l.*, coalesce(sc.conv_full_case, 0) as cf, coalesce(sc.conv_to_unit_case, 0) as cu
+      from lines l left join sc using (fisc_per, material))
+select record_id, mktg_vol_pc as mktg_pc, free_vol_pc as free_pc, fin_vol_pc as fin_pc,
+       cast(mktg_vol_pc * cf as decimal(38,6)) as mktg_fpc, cast(free_vol_pc * cf as decimal(38,6)) as free_fpc,
+       cast(fin_vol_pc * cf as decimal(38,6)) as fin_fpc,
+       cast(cast(mktg_vol_pc * cf as decimal(38,6)) * cu as decimal(38,6)) as mktg_uc,
+       cast(cast(free_vol_pc * cf as decimal(38,6)) * cu as decimal(38,6)) as free_uc,
+       cast(cast(fin_vol_pc * cf as decimal(38,6)) * cu as decimal(38,6)) as fin_uc
+from v
+"""

@@ -56,25 +56,24 @@ def standard_cost_as_of(spark, source, start=None, end=None) -> DataFrame:
     return standard_cost_rates(tables(spark, source), start, end).select(*REPORTED_COLUMNS)
 
 
-STANDARD_COST_AS_OF_SQL = """
-with pairs as (
+_RATE_SELECT = ",\n".join(f"         coalesce({c}, 0) as {c}" for c in RATE_COLUMNS)
+
+STD_COST_CTE = f"""
+sc_pairs as (
   select distinct fisc_per, material,
          cast(substr(fisc_per, 1, 4) as int) as yr,
          last_day(make_date(cast(substr(fisc_per, 1, 4) as int), cast(substr(fisc_per, 5, 3) as int), 1)) as at_day
   from copa_lines where material is not null
-), cand as (
-  select p.fisc_per, p.material, v.*, row_number() over (
+), sc_cand as (
+  select p.fisc_per, p.material, v.* exclude (material), row_number() over (
            partition by p.fisc_per, p.material order by v.valid_from desc) as rn
-  from pairs p join cost_versions v on v.material = p.material and v.fisc_year = p.yr
+  from sc_pairs p join cost_versions v on v.material = p.material and v.fisc_year = p.yr
   where cast(v.valid_from as date) <= p.at_day
     and (v.valid_to is null or cast(v.valid_to as date) >= p.at_day)
-)
-select fisc_per, material, valid_from,
-       coalesce(conv_full_case, 0) as conv_full_case, coalesce(conv_to_unit_case, 0) as conv_to_unit_case,
-       coalesce(concentrate_pc, 0) as concentrate_pc, coalesce(management_fee_pc, 0) as management_fee_pc,
-       coalesce(haulage_pc, 0) as haulage_pc, coalesce(excise_tax_pc, 0) as excise_tax_pc,
-       coalesce(total_cogs_pc, 0) as total_cogs_pc, coalesce(incidence_rate_pc, 0) as incidence_rate_pc,
-       coalesce(support_rate_pc, 0) as support_rate_pc, coalesce(commodities_cogs_pc, 0) as commodities_cogs_pc,
-       coalesce(conversion_cost_pc, 0) as conversion_cost_pc
-from cand where rn = 1
-"""
+), sc as (
+  select fisc_per, material, valid_from,
+{_RATE_SELECT}
+  from sc_cand where rn = 1
+)"""
+
+STANDARD_COST_AS_OF_SQL = f"with {STD_COST_CTE} select {', '.join(REPORTED_COLUMNS)} from sc"
