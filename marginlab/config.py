@@ -6,7 +6,7 @@ A different bottler passes its own :class:`PnlConfig`.
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 
 @dataclass(frozen=True)
@@ -80,7 +80,6 @@ class PnlConfig:
     not_in_trade: str = "Not In Trade"
     idle_vending_receiver: str = "OD"
     local_currency: str = "MYR"
-    extra: dict = field(default_factory=dict)
 
 
 DEFAULT_CONFIG = PnlConfig()

@@ -18,13 +18,14 @@ from pyspark.sql.types import DecimalType
 
 from marginlab.config import DEFAULT_CONFIG, PnlConfig
 from marginlab.functions.columns import dbl, sum_when
-from marginlab.sources.tables import Tables, in_range, tables
+from marginlab.sources.tables import Tables, derived, in_range, tables
 
 ITEM_KEY = ["bill_docnum", "bill_itemnum"]
 GRAIN = ["fisc_per", "outlet", "bill_docnum", "sales_docnum", "sales_itemnum", "material", "plant", "profit_center"]
 MONEY = DecimalType(30, 2)
 
 
+@derived
 def posted_items(src: Tables, start=None, end=None) -> DataFrame:
     items = src.billing_items.where(
         (F.col("posting_status") == "C") & F.col("reverse").isNull() & F.col("canceled").isNull()
@@ -45,6 +46,7 @@ def posted_conditions(src: Tables, condition_types, start=None, end=None,
                                                      F.col("sales_itemnum")))
 
 
+@derived
 def billing_price_adjustment_frame(src: Tables, start=None, end=None, cfg: PnlConfig = DEFAULT_CONFIG) -> DataFrame:
     conds = posted_conditions(src, [cfg.price_adjustment_condition], start, end, cfg)
     return conds.groupBy(*GRAIN).agg(F.sum("condition_val").cast(MONEY).alias("ylp2"))
@@ -55,6 +57,7 @@ def billing_price_adjustment(spark, source, start=None, end=None) -> DataFrame:
     return billing_price_adjustment_frame(tables(spark, source), start, end)
 
 
+@derived
 def discounts_on_invoice_frame(src: Tables, start=None, end=None, cfg: PnlConfig = DEFAULT_CONFIG) -> DataFrame:
     types = [*cfg.fixed_vat_conditions, *cfg.fixed_plain_conditions, cfg.variable_condition, cfg.pickup_condition]
     conds = posted_conditions(src, types, start, end, cfg)
@@ -83,6 +86,7 @@ def service_memo_types(src: Tables, cfg: PnlConfig = DEFAULT_CONFIG) -> DataFram
 MEMO_TYPES = ("memo_fixed", "memo_variable", "memo_pickup", "memo_promo")
 
 
+@derived
 def memos_current_frame(src: Tables, start=None, end=None, cfg: PnlConfig = DEFAULT_CONFIG) -> DataFrame:
     conds = posted_conditions(src, [cfg.memo_condition], start, end, cfg).where(
         F.col("fisc_per") >= cfg.current_memos_from)
@@ -98,6 +102,7 @@ def memos_current(spark, source, start=None, end=None) -> DataFrame:
     return memos_current_frame(tables(spark, source), start, end)
 
 
+@derived
 def rebates_frame(src: Tables, start=None, end=None, cfg: PnlConfig = DEFAULT_CONFIG) -> DataFrame:
     codes = [*cfg.variable_rebate_codes, *cfg.dmi_rebate_codes]
     conds = posted_conditions(src, codes, start, end, cfg)

@@ -15,17 +15,19 @@ from marginlab.config import DEFAULT_CONFIG, PnlConfig
 from marginlab.functions.columns import sum_when, trim_white
 from marginlab.operators.shares import with_share
 from marginlab.plans.ledger import code_map_of
-from marginlab.sources.tables import Tables, in_range, tables
+from marginlab.sources.tables import Tables, derived, in_range, tables
 
 FEED_AMOUNT = DecimalType(38, 6)
 
 
+@derived
 def feed_lines(src: Tables, feed: str, start=None, end=None) -> DataFrame:
     """One feed's lines in the period range, repeated uploads counted once."""
     df = src.side_feeds.where((F.col("feed") == feed) & in_range("fisc_per", start, end))
     return df.drop("source_file", "loaded_at").distinct()
 
 
+@derived
 def variance_pools_frame(src: Tables, start=None, end=None) -> DataFrame:
     lines = feed_lines(src, "cost_variance", start, end).where(F.col("amount").isNotNull())
     return (lines.groupBy("fisc_per", "kind", "component")
@@ -41,6 +43,7 @@ def _negated_kinds(kinds, amount="amount"):
     return [(-sum_when(F.col("kind") == kind, amount)).cast(FEED_AMOUNT).alias(name) for name, kind in kinds]
 
 
+@derived
 def discounts_off_invoice_frame(src: Tables, start=None, end=None, cfg: PnlConfig = DEFAULT_CONFIG) -> DataFrame:
     kinds = [k for _, k in cfg.off_invoice_kinds]
     lines = (feed_lines(src, "off_invoice", start, end).where(F.col("kind").isin(*kinds))
@@ -53,6 +56,7 @@ def discounts_off_invoice(spark, source, start=None, end=None) -> DataFrame:
     return discounts_off_invoice_frame(tables(spark, source), start, end)
 
 
+@derived
 def memos_historic_frame(src: Tables, start=None, end=None, cfg: PnlConfig = DEFAULT_CONFIG) -> DataFrame:
     lines = feed_lines(src, "cr_dr_memo", start, end).withColumn("customer", trim_white("customer"))
     return lines.groupBy("fisc_per", "customer", "material").agg(
@@ -103,6 +107,7 @@ def budget_lines(src: Tables, start=None, end=None, cfg: PnlConfig = DEFAULT_CON
     return lines.withColumn("sales_grp", code).drop("_desc", "_key", "_code")
 
 
+@derived
 def mix_budget_frame(src: Tables, start=None, end=None, cfg: PnlConfig = DEFAULT_CONFIG) -> DataFrame:
     keys = ["fisc_per", "bus_type_ext", "trade_grp", "sales_grp"]
     budget = (budget_lines(src, start, end, cfg).groupBy(*keys)

@@ -21,7 +21,7 @@ from pyspark.sql.types import DecimalType
 from marginlab.config import DEFAULT_CONFIG, PnlConfig
 from marginlab.functions.columns import sum_when
 from marginlab.operators.shares import first_match
-from marginlab.sources.tables import COPY_KEYS, Tables, in_range, tables
+from marginlab.sources.tables import COPY_KEYS, Tables, derived, in_range, tables
 
 BALANCE_KEYS = ["fisc_per", "gl_account", "cost_center", "profit_center", "func_area"]
 DOC_KEY = ["acc_docnum", "fisc_year", "comp_code"]
@@ -36,6 +36,7 @@ def code_map_of(src: Tables, kind: str, columns, prefix: str | None = None) -> D
     return F.broadcast(df)
 
 
+@derived
 def ledger_postings(src: Tables, ledger: str, start=None, end=None,
                     cfg: PnlConfig = DEFAULT_CONFIG) -> DataFrame:
     """Line-level postings of one ledger ('local' or 'leading') with header period."""
@@ -83,6 +84,7 @@ def ledger_leading(spark, source, start=None, end=None, company: str = "4100") -
     return ledger_leading_frame(tables(spark, source), start, end, cfg)
 
 
+@derived
 def merged_balances(src: Tables, start=None, end=None, cfg: PnlConfig = DEFAULT_CONFIG,
                     keep_repeats: bool = False) -> DataFrame:
     """Both ledgers' grouped rows; a row identical in both counts once unless ``keep_repeats``."""
@@ -96,6 +98,7 @@ def with_account_map(balances: DataFrame, src: Tables) -> DataFrame:
     return balances.join(accounts, balances.gl_account == accounts.code, "left").drop("code")
 
 
+@derived
 def ledger_pools_frame(src: Tables, start=None, end=None, cfg: PnlConfig = DEFAULT_CONFIG) -> DataFrame:
     merged = with_account_map(merged_balances(src, start, end, cfg), src)
     return (merged.where(F.col("acc_pnlcomponent").isNotNull())
@@ -136,6 +139,7 @@ def leading_lines_by_component(src: Tables, start=None, end=None, cfg: PnlConfig
     return postings.join(accounts, postings.gl_account == accounts.code, "left").drop("code")
 
 
+@derived
 def ledger_component_totals_frame(src: Tables, start=None, end=None,
                                   cfg: PnlConfig = DEFAULT_CONFIG) -> DataFrame:
     lines = leading_lines_by_component(src, start, end, cfg).where(
@@ -151,6 +155,7 @@ def ledger_component_totals(spark, source, start=None, end=None) -> DataFrame:
     return ledger_component_totals_frame(tables(spark, source), start, end)
 
 
+@derived
 def ledger_haulage_pool_frame(src: Tables, start=None, end=None, cfg: PnlConfig = DEFAULT_CONFIG) -> DataFrame:
     lines = leading_lines_by_component(src, start, end, cfg)
     units = code_map_of(src, "profit_center", ["unit"], prefix="pc_")
@@ -236,6 +241,7 @@ CLASSIFIED_COLUMNS = ["fisc_per", "gl_account", "cost_center", "profit_center",
                       "debit", "credit", "balance"]
 
 
+@derived
 def gl_balances_frame(src: Tables, start=None, end=None, cfg: PnlConfig = DEFAULT_CONFIG) -> DataFrame:
     """Merged, classified balances re-summed at the classified grain (the gl_balances table)."""
     classified = classify_balances(merged_balances(src, start, end, cfg), src, cfg)

@@ -17,7 +17,7 @@ from marginlab.config import DEFAULT_CONFIG, PnlConfig
 from marginlab.functions.columns import dbl, period_year
 from marginlab.plans.ledger import GL_CTE, HAULAGE_POOL_CTE, ledger_haulage_pool_frame, pool_of
 from marginlab.plans.sales import SALES_LINES_CTE, sales_line_base
-from marginlab.sources.tables import Tables, in_range, tables
+from marginlab.sources.tables import Tables, derived, in_range, tables
 
 RATE = DecimalType(20, 4)
 RATE_KEYS = ["fisc_year", "del_loc_code", "pack", "quantity", "pack_size"]
@@ -74,6 +74,7 @@ def logistics_allocation(src: Tables, kind: str, pool: DataFrame, start=None, en
     return placed.select(*cols).unionByName(missed.select(*cols))
 
 
+@derived
 def allocate_haulage_frame(src: Tables, start=None, end=None) -> DataFrame:
     return logistics_allocation(src, "haulage", ledger_haulage_pool_frame(src, start, end), start, end)
 
@@ -83,6 +84,7 @@ def allocate_haulage(spark, source, start=None, end=None) -> DataFrame:
     return allocate_haulage_frame(tables(spark, source), start, end)
 
 
+@derived
 def allocate_delivery_frame(src: Tables, start=None, end=None) -> DataFrame:
     return logistics_allocation(src, "delivery", pool_of(src, "transport_opex", start, end), start, end)
 
@@ -92,6 +94,7 @@ def allocate_delivery(spark, source, start=None, end=None) -> DataFrame:
     return allocate_delivery_frame(tables(spark, source), start, end)
 
 
+@derived
 def allocate_warehouse_frame(src: Tables, start=None, end=None) -> DataFrame:
     return logistics_allocation(src, "warehouse", pool_of(src, "warehouse", start, end), start, end)
 

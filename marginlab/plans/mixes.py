@@ -17,12 +17,13 @@ from marginlab.functions.columns import period_number, period_year, ratio
 from marginlab.operators.shares import join_on_scope, with_share
 from marginlab.plans.sales import SALES_LINES_CTE, lines_with_factors, sales_line_base
 from marginlab.plans.standard_cost import STD_COST_CTE, standard_cost_rates
-from marginlab.sources.tables import Tables, in_range, tables
+from marginlab.sources.tables import Tables, derived, in_range, tables
 
 PC_SUM = DecimalType(30, 3)
 UC = DecimalType(38, 6)
 
 
+@derived
 def mix_material_frame(src: Tables, start=None, end=None) -> DataFrame:
     lines = sales_line_base(src, start, end).where(F.col("material").isNotNull())
     agg = lines.groupBy("fisc_per", "material").agg(F.sum("mktg_vol_pc").cast(PC_SUM).alias("mktg_pc"),
@@ -36,6 +37,7 @@ def mix_material(spark, source, start=None, end=None) -> DataFrame:
     return mix_material_frame(tables(spark, source), start, end)
 
 
+@derived
 def finished_goods_records(src: Tables, start=None, end=None, cfg: PnlConfig = DEFAULT_CONFIG,
                            with_customer: bool = True) -> DataFrame:
     """Finished-goods sales records in the range, once each, with unit-case factors."""
@@ -66,6 +68,7 @@ def custmat_volumes(src: Tables, start=None, end=None, cfg: PnlConfig = DEFAULT_
     return recs.withColumn("_fin_uc", fin)
 
 
+@derived
 def vol_mix_custmat_frame(src: Tables, start=None, end=None, cfg: PnlConfig = DEFAULT_CONFIG) -> DataFrame:
     recs = custmat_volumes(src, start, end, cfg)
     agg = recs.groupBy("fisc_per", "customer", "material").agg(
@@ -86,6 +89,7 @@ def outlet_hierarchy(src: Tables) -> DataFrame:
     return src.outlets.select(F.col("customer_no").cast("string").alias("customer"), *HIERARCHY)
 
 
+@derived
 def vol_mix_salesgrp_frame(src: Tables, start=None, end=None, cfg: PnlConfig = DEFAULT_CONFIG) -> DataFrame:
     recs = custmat_volumes(src, start, end, cfg)
     agg = recs.groupBy("fisc_per", "customer", "material").agg(
@@ -109,6 +113,7 @@ def year_start(period: str | None) -> str | None:
     return None if period is None else period[:4] + "001"
 
 
+@derived
 def vol_mix_brand_frame(src: Tables, start=None, end=None, cfg: PnlConfig = DEFAULT_CONFIG) -> DataFrame:
     """Each product's share of its brand's year-to-date unit cases.
 

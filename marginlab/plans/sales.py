@@ -16,7 +16,7 @@ from marginlab.config import DEFAULT_CONFIG, PnlConfig
 from marginlab.functions.columns import dbl, zero_if_null
 from marginlab.operators.shares import join_on_scope
 from marginlab.plans.standard_cost import STD_COST_CTE, standard_cost_rates
-from marginlab.sources.tables import Tables, in_range, tables
+from marginlab.sources.tables import Tables, derived, in_range, tables
 
 LINE_COLUMNS = ["record_id", "fisc_per", "customer", "material", "sales_doc_type", "plant", "mktg_vol_pc",
                 "free_vol_pc", "fin_vol_pc", "revenue", "net_share", "excise_amount", "trade_promo"]
@@ -29,6 +29,7 @@ def products_dim(src: Tables) -> DataFrame:
     return F.broadcast(src.products.select(*PRODUCT_COLUMNS))
 
 
+@derived
 def sales_line_base(src: Tables, start=None, end=None, cfg: PnlConfig = DEFAULT_CONFIG) -> DataFrame:
     """Sales lines with the attributes later stages need (product, billing keys, surcharges)."""
     copa = src.copa_lines.where(in_range("fisc_per", start, end)).dropDuplicates(["record_id"])
@@ -75,6 +76,7 @@ def mix_line(spark, source, start=None, end=None) -> DataFrame:
     return line_mix_frame(lines).select("record_id", "fisc_per", "customer", "material", "n_lines", "line_mix")
 
 
+@derived
 def lines_with_factors(src: Tables, start=None, end=None, cfg: PnlConfig = DEFAULT_CONFIG) -> DataFrame:
     """Sales lines joined to their standard cost (all rates 0 without a version)."""
     lines = sales_line_base(src, start, end, cfg)

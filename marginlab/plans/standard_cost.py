@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from marginlab.config import COST_COMPONENTS
 from marginlab.functions.columns import period_last_day, period_year
-from marginlab.sources.tables import Tables, in_range, tables
+from marginlab.sources.tables import Tables, derived, in_range, tables
 
 RATE_COLUMNS = (
     ["conv_full_case", "conv_to_unit_case"]
@@ -29,6 +29,7 @@ REPORTED_COLUMNS = ["fisc_per", "material", "valid_from", "conv_full_case", "con
                     "incidence_rate_pc", "support_rate_pc", "commodities_cogs_pc", "conversion_cost_pc"]
 
 
+@derived
 def standard_cost_rates(src: Tables, start=None, end=None) -> DataFrame:
     """All rates of the version valid at each sold (period, product)'s period end."""
     pairs = (src.copa_lines.where(in_range("fisc_per", start, end) & F.col("material").isNotNull())

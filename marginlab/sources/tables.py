@@ -11,6 +11,7 @@ which is cheaper than a whole-row ``distinct`` when the repeats are copies.
 
 from __future__ import annotations
 
+import functools
 import os
 from collections.abc import Mapping
 
@@ -36,8 +37,10 @@ COPY_KEYS = {
 class Tables:
     """Named input tables of one data set."""
 
-    def __init__(self, spark: SparkSession, location: str | Mapping[str, str]):
+    def __init__(self, spark: SparkSession, location: str | Mapping[str, str], materialize: bool = False):
         self.spark = spark
+        self.materialize = materialize
+        self._derived: dict = {}
         if isinstance(location, str):
             self.paths = {name: os.path.join(location, f"{name}.parquet") for name in TABLE_NAMES}
             self.folder = location
@@ -63,11 +66,41 @@ class Tables:
         return df.dropDuplicates(list(keys)) if keys else df.distinct()
 
 
-def tables(spark: SparkSession, source) -> Tables:
-    """Accept a folder, a name-to-path mapping or an existing :class:`Tables`."""
+def tables(spark: SparkSession, source, materialize: bool = False) -> Tables:
+    """Accept a folder, a name-to-path mapping or an existing :class:`Tables`.
+
+    With ``materialize`` every derived stage (see :func:`derived`) is written
+    once below the shared folder and read back, so a composite job computes
+    each stage once and plans over short lineages.
+    """
     if isinstance(source, Tables):
+        if materialize and not source.materialize:
+            source.materialize = True
+            source._derived.clear()
         return source
-    return Tables(spark, source)
+    return Tables(spark, source, materialize)
+
+
+def derived(fn):
+    """Compute a stage once per :class:`Tables` and argument list.
+
+    The first argument of ``fn`` is the :class:`Tables`; later calls with the
+    same arguments return the same DataFrame, so shared stages (sales lines,
+    standard cost, mixes) appear once in a plan.  When the tables are set to
+    materialize, the stage is written below the shared folder and read back.
+    """
+    @functools.wraps(fn)
+    def wrapper(src, *args, **kwargs):
+        key = (fn.__module__, fn.__qualname__, args, tuple(sorted(kwargs.items())))
+        found = src._derived.get(key)
+        if found is None:
+            found = fn(src, *args, **kwargs)
+            if src.materialize:
+                from marginlab.sources.sinks import stage
+                found = stage(src.spark, found, fn.__name__)
+            src._derived[key] = found
+        return found
+    return wrapper
 
 
 def in_range(column: str, start: str | None, end: str | None):
