@@ -53,8 +53,9 @@ def period_number(col="fisc_per") -> Column:
 
 
 def period_first_day(col="fisc_per") -> Column:
-    """First calendar day of a monthly period (periods 001-012)."""
-    return F.make_date(period_year(col), period_number(col), F.lit(1))
+    """First calendar day of a monthly period; NULL for year-end periods 013-016."""
+    n = period_number(col)
+    return F.when(n.between(1, 12), F.make_date(period_year(col), n, F.lit(1)))
 
 
 def period_last_day(col="fisc_per") -> Column:

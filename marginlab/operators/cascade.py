@@ -37,11 +37,11 @@ def spread_tiers(pools: DataFrame, receivers: DataFrame, tiers) -> tuple[DataFra
         got = got.withColumn("amount", F.coalesce(dbl("amount") * F.col("_w"), F.lit(0.0)))
         placed.append(got.select(*CP_KEYS, "label", "amount"))
         reached = recv.where(F.col("_w").isNotNull() & (F.col("_w") != 0.0)).select(*scope).distinct()
-        missed.append(_anti(mine, reached, scope).select("fisc_per", "label", dbl("amount").alias("amount")))
+        missed.append(anti_join_null_safe(mine, reached, scope).select("fisc_per", "label", dbl("amount").alias("amount")))
     return reduce(DataFrame.unionByName, placed), reduce(DataFrame.unionByName, missed)
 
 
-def _anti(df: DataFrame, keys: DataFrame, scope) -> DataFrame:
+def anti_join_null_safe(df: DataFrame, keys: DataFrame, scope) -> DataFrame:
     names = [f"_k{i}" for i in range(len(scope))]
     right = keys
     for k, n in zip(scope, names):
@@ -61,7 +61,7 @@ def to_lines(cp_amounts: DataFrame, lines: DataFrame) -> tuple[DataFrame, DataFr
     placed = join_on_scope(lines.select("record_id", *CP_KEYS, "line_mix"), cp, CP_KEYS, how="inner")
     placed = placed.select("record_id", "fisc_per", "label", (F.col("amount") * F.col("line_mix")).alias("amount"))
     has_line = lines.select(*CP_KEYS).distinct()
-    missed = _anti(cp, has_line, CP_KEYS).select("fisc_per", "label", "amount")
+    missed = anti_join_null_safe(cp, has_line, CP_KEYS).select("fisc_per", "label", "amount")
     return placed, missed
 
 

@@ -63,3 +63,222 @@ def vol_mix_brand_ytd_job(spark, source, start=None, end=None, out_dir=None) ->
     frame = vol_mix_brand_frame(tables(spark, source), start, end)
     path = os.path.join(output_folder(spark, out_dir, "vol_mix_brandmat"), "vol_mix_brandmat")
     return replace_period_range(spark, frame, path, start, end).select(*frame.columns)
+
+
+def gl_balances_job(spark, source, start=None, end=None, out_dir=None) -> DataFrame:
+    """Classified balances of both ledgers, replacing the range's periods in ``gl_balances``."""
+    from marginlab.plans.ledger import gl_balances_frame
+    frame = gl_balances_frame(tables(spark, source), start, end)
+    return store_range(spark, frame, "gl_balances", start, end, out_dir).select(*frame.columns)
+
+
+def product_cost_frame(src, start=None, end=None) -> DataFrame:
+    """Every component of every product-period in one long table, with the product totals."""
+    from pyspark.sql import functions as F
+
+    from marginlab.plans.product_cost import (cogs_absorption_frame, cogs_concentrate_variance_frame,
+                                              cogs_material_totals_frame, cogs_material_variances_frame,
+                                              cogs_standard_only_frame)
+    cols = ["fisc_per", "material", "component", "std", "mix", "uv", "ppv", "srmv", "brand_adj", "absorbed", "cogs"]
+    parts = [
+        cogs_material_variances_frame(src, start, end),
+        cogs_concentrate_variance_frame(src, start, end).withColumn("component", F.lit("concentrate")),
+        cogs_absorption_frame(src, start, end),
+        cogs_standard_only_frame(src, start, end).withColumn("cogs", F.col("std").cast("double")),
+    ]
+    rows = None
+    for part in parts:
+        part = part.select(*[F.col(c) if c in part.columns else F.lit(None).cast("double").alias(c) for c in cols])
+        rows = part if rows is None else rows.unionByName(part)
+    totals = cogs_material_totals_frame(src, start, end).select(
+        "fisc_per", "material", F.lit("total").alias("component"), F.lit(None).cast("decimal(38,6)").alias("std"),
+        F.lit(None).cast("double").alias("mix"), F.lit(None).cast("double").alias("uv"),
+        F.lit(None).cast("double").alias("ppv"), F.lit(None).cast("double").alias("srmv"),
+        F.lit(None).cast("double").alias("brand_adj"), F.col("absorption").alias("absorbed"),
+        F.col("total_cogs").alias("cogs"))
+    return rows.unionByName(totals)
+
+
+def product_cost_job(spark, source, start=None, end=None, out_dir=None) -> DataFrame:
+    """Per period, product and component: standard, variances, total cost; key-checked into ``vol_mix_mat``."""
+    src = tables(spark, source, materialize=True)
+    frame = product_cost_frame(src, start, end)
+    return store_range(spark, frame, "vol_mix_mat", start, end, out_dir,
+                       keys=["fisc_per", "material", "component"]).select(*frame.columns)
+
+
+def equipment_cost_job(spark, source, start=None, end=None, out_dir=None) -> DataFrame:
+    """Monthly equipment cost per receiver into ``cdo_monthly`` and its long P&L rows, range replaced."""
+    from marginlab.plans.equipment import equipment_monthly_frame, equipment_pnl_rows_frame
+    src = tables(spark, source, materialize=True)
+    folder = output_folder(spark, out_dir, "equipment")
+    monthly = equipment_monthly_frame(src, start, end)
+    out = store_range(spark, monthly, "cdo_monthly", start, end, folder)
+    store_range(spark, equipment_pnl_rows_frame(src, start, end), "cdo_pnl_rows", start, end, folder)
+    return out.select(*monthly.columns)
+
+
+def line_pnl_fact_job(spark, source, start=None, end=None, out_dir=None) -> DataFrame:
+    """The wide mixed-grain line P&L, replacing the range's periods in ``fact_copa_items``."""
+    from marginlab.plans.fact import mixed_grain_fact_frame
+    src = tables(spark, source, materialize=True)
+    frame = mixed_grain_fact_frame(src, start, end)
+    return store_range(spark, frame, "fact_copa_items", start, end, out_dir).select(*frame.columns)
+
+
+def pnl_long_job(spark, source, start=None, end=None, out_dir=None) -> DataFrame:
+    """The long P&L (one row per fact row and measure) stored per period in ``fact_profitability``.
+
+    The range's periods are replaced rather than appended to, so a rerun never doubles rows.
+    """
+    from marginlab.plans.fact import pnl_long_frame
+    src = tables(spark, source, materialize=True)
+    frame = pnl_long_frame(src, start, end)
+    return store_range(spark, frame, "fact_profitability", start, end, out_dir).select(*frame.columns)
+
+
+def negative_customer_job(spark, source, start=None, end=None, out_dir=None) -> DataFrame:
+    """Flagged customer-periods into ``customer_performance`` (overwritten) and the reporting view."""
+    from marginlab.plans.reporting import negative_customers_frame, negative_performance_view
+    src = tables(spark, source, materialize=True)
+    folder = output_folder(spark, out_dir, "customer_performance")
+    frame = negative_customers_frame(src, start, end)
+    frame.write.mode("overwrite").parquet(f"{folder}/customer_performance")
+    negative_performance_view(spark, src, start, end)
+    return spark.read.schema(frame.schema).parquet(f"{folder}/customer_performance")
+
+
+DEFAULT_T1 = "2024-06-30 23:59:59"
+DEFAULT_T2 = "2030-01-01 00:00:00"
+
+
+def replace_period_range_run(spark, source, start="2024001", end="2024012", t1: str = DEFAULT_T1,
+                             t2: str = DEFAULT_T2, out_dir=None) -> DataFrame:
+    """Store control totals of rows loaded by ``t1``; then replace [start, end] with those loaded by ``t2``.
+
+    Shows the range replacement on a stored, period-partitioned table: periods
+    outside the range keep the first write, range periods hold exactly the
+    second computation, and range periods without new rows end up empty.
+    """
+    from pyspark.sql import functions as F
+
+    from marginlab.plans.checks import control_totals_frame, with_copa
+    from marginlab.sources.sinks import write_partitioned
+    src = tables(spark, source)
+    path = os.path.join(output_folder(spark, out_dir, "control_totals"), "control_totals")
+    first = control_totals_frame(with_copa(src, src.copa_lines.where(F.col("loaded_at") <= F.lit(t1)
+                                                                      .cast("timestamp_ntz"))))
+    write_partitioned(stage(spark, first, "control_totals"), path, mode="overwrite")
+    second = control_totals_frame(with_copa(src, src.copa_lines.where(F.col("loaded_at") <= F.lit(t2)
+                                                                       .cast("timestamp_ntz"))), start, end)
+    return replace_period_range(spark, second, path, start, end).select(*first.columns)
+
+
+def guarded_write_run(spark, source, start=None, end=None, out_dir=None) -> DataFrame:
+    """Write product mixes into an empty table, then try a batch with repeated keys; it is refused."""
+    from pyspark.sql import functions as F
+
+    from marginlab.plans.mixes import mix_material_frame
+    from marginlab.sources.sinks import guarded_write
+    from marginlab.sources.tables import in_range
+    src = tables(spark, source)
+    path = os.path.join(output_folder(spark, out_dir, "guarded"), "mix_material")
+    keys = ["fisc_per", "material"]
+    first = mix_material_frame(src, start, end).select("fisc_per", "material", "mktg_pc")
+    stored = guarded_write(spark, first, path, keys)
+    second = src.copa_lines.where(in_range("fisc_per", start, end)).select(
+        "fisc_per", "material", F.col("physical_case_qty").cast("decimal(30,3)").alias("mktg_pc"))
+    try:
+        stored = guarded_write(spark, second, path, keys)
+    except DuplicateKeyError:
+        pass
+    return stored.select("fisc_per", "material", "mktg_pc")
+
+
+def append_merge_schema_run(spark, source, start=None, end=None, out_dir=None) -> DataFrame:
+    """Append one period's mixes, then another period's with an extra column; read back merged by name."""
+    from marginlab.plans.mixes import mix_material_frame
+    from marginlab.plans.reporting import resolve_periods
+    from marginlab.sources.sinks import append_merge_schema
+    src = tables(spark, source)
+    start, end = resolve_periods(src, start, end)
+    path = os.path.join(output_folder(spark, out_dir, "merge_schema"), "mix_material")
+    mix = mix_material_frame(src, start, end)
+    append_merge_schema(spark, mix.where(mix.fisc_per == start).select("fisc_per", "material", "mktg_pc"), path)
+    out = append_merge_schema(spark, mix.where(mix.fisc_per == end).select("fin_pc", "material", "fisc_per",
+                                                                           "mktg_pc"), path)
+    return out.select("fisc_per", "material", "mktg_pc", "fin_pc")
+
+
+OUTPUT_TABLES = {
+    "gl_balances": ([("fisc_per", "string", "fiscal period YYYY0MM"), ("gl_account", "string", "account"),
+                     ("cost_center", "string", None), ("profit_center", "string", None),
+                     ("func_area", "string", "posted functional area"), ("derived_area", "string", None),
+                     ("operating_unit", "string", None), ("fs_hierarchy_1", "string", None),
+                     ("function", "string", None), ("fs_items", "string", "statement item"),
+                     ("cdo", "string", "equipment cost flag"), ("pnlcomponent", "string", None),
+                     ("debit", "decimal(38,5)", None), ("credit", "decimal(38,5)", None),
+                     ("balance", "decimal(38,5)", "debit - credit")],
+                    ["fisc_per", "gl_account"]),
+    "vol_mix_custmat": ([("customer", "string", None), ("material", "string", None),
+                         ("mktg_uc", "decimal(38,6)", "marketing unit cases"),
+                         ("fin_uc", "decimal(38,6)", "financial unit cases"),
+                         ("mktg_share_period", "double", None), ("fin_share_period", "double", None),
+                         ("fisc_per", "string", None)], ["fisc_per", "customer", "material"]),
+    "vol_mix_brandmat": ([("material", "string", None), ("major_brand", "string", None),
+                          ("ytd_uc", "decimal(38,6)", None), ("brand_share", "double", None),
+                          ("fisc_per", "string", None)], ["fisc_per", "material"]),
+    "cdo_monthly": ([("receiver_kind", "string", "customer, OD or sales_group"), ("receiver", "string", None),
+                     ("object_type_group", "string", "Vending or Not Vending"), ("status_group_1", "string", None),
+                     ("units", "double", "units, fractional after budget spread"), ("cost", "double", None),
+                     ("fisc_per", "string", None)], ["fisc_per", "receiver"]),
+}
+
+
+def create_clustered_tables(spark, source=None, out_dir=None) -> DataFrame:
+    """Create the declared output tables (typed, commented, clustered by key) if absent; list their columns."""
+    from pyspark.sql import functions as F
+
+    from marginlab.sources.sinks import create_clustered_table
+    folder = output_folder(spark, out_dir, "tables")
+    described = None
+    for name, (columns, keys) in OUTPUT_TABLES.items():
+        table = f"marginlab_{name}"
+        create_clustered_table(spark, table, columns, os.path.join(folder, name), partition_col="fisc_per",
+                               cluster_keys=keys, comment=f"{name} output")
+        desc = (spark.sql(f"DESCRIBE TABLE {table}").where(~F.col("col_name").startswith("#"))
+                .where(F.col("col_name") != "").dropDuplicates(["col_name"])
+                .select(F.lit(name).alias("table_name"), F.col("col_name").alias("column_name"),
+                        F.col("data_type"), F.col("comment")))
+        described = desc if described is None else described.unionByName(desc)
+    return described
+
+
+STAGES = ("gl_balances_job", "vol_mix_custmat_job", "vol_mix_salesgrp_job", "vol_mix_brand_ytd_job",
+          "product_cost_job", "equipment_cost_job", "line_pnl_fact_job", "pnl_long_job", "negative_customer_job")
+
+
+def month_end_close_run(spark, source, start=None, end=None, out_dir=None, stop_after: str | None = None
+                        ) -> DataFrame:
+    """Run every stage for a range in dependency order; a rerun resumes after the last finished stage.
+
+    Each stage replaces its range's periods (so rerunning a stage that
+    stopped half way neither duplicates nor loses rows) and then records a
+    marker table; a restart skips stages whose marker exists.  Returns the
+    stage log.  ``stop_after`` ends the run after the named stage, as a stop
+    would.
+    """
+    from marginlab.sources.sinks import table_exists
+    folder = output_folder(spark, out_dir, "month_end")
+    # One set of tables for all stages: a stage written once is read by every later stage.
+    src = tables(spark, source, materialize=True)
+    functions = globals()
+    for name in STAGES:
+        marker = os.path.join(folder, "_stages", name)
+        if not table_exists(spark, marker):
+            functions[name](spark, src, start, end, out_dir=folder)
+            spark.createDataFrame([(name, start or "", end or "")], "stage string, start string, end string") \
+                .write.mode("overwrite").parquet(marker)
+        if name == stop_after:
+            break
+    return spark.read.parquet(os.path.join(folder, "_stages", "*"))

@@ -174,6 +174,8 @@ def discount_columns(lines: DataFrame, src: Tables, start=None, end=None,
         "dfr_promo": F.col("dfr_promo") + F.col("memo_promo"),
         "dfr_dmi": F.col("dfr_dmi") - F.col("rebates_dmi"),
         "dfr_cr_dr_memos": F.col("memo_total"),
+        "dfr_ctm": F.lit(0.0),
+        "dfr_sales_curve": F.lit(0.0),
     })
     return out.withColumn("total_disc_offinv", reduce(lambda a, b: a + b, [F.col(n) for n in dfr]))
 
@@ -276,7 +278,7 @@ MEASURES = {
                 "gross_wholesale_price"],
     "discounts": ["fixed_disc_oninv", "variable_disc_oninv", "pickup_disc_oninv", "total_disc_oninv", "dfr_fixed",
                   "dfr_variable", "dfr_pickup", "dfr_promo", "dfr_delivery_penalty", "dfr_fallout", "dfr_dmi",
-                  "dfr_dmi_fallout", "dfr_cr_dr_memos", "rebates_variable", "rebates_dmi", "total_disc_offinv",
+                  "dfr_dmi_fallout", "dfr_ctm", "dfr_sales_curve", "dfr_cr_dr_memos", "rebates_variable", "rebates_dmi", "total_disc_offinv",
                   "total_discounts"],
     "other_revenue": ["other_rev_cust", "other_rev_non_cust", "other_rev"],
     "net_revenue": ["nsr_after_curve", "nsr_before_curve", "revenue_after_curve", "revenue_before_curve",
