@@ -61,6 +61,8 @@ class _OverrideCopa(Tables):
 
     def __init__(self, base: Tables, copa: DataFrame):
         self.spark = base.spark
+        self.materialize = False
+        self._derived = {}
         self.paths = base.paths
         self.folder = base.folder
         self._frames = dict(base._frames)

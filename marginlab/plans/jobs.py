@@ -13,6 +13,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from marginlab.plans.mixes import vol_mix_brand_frame, vol_mix_custmat_frame, vol_mix_salesgrp_frame
+from marginlab.plans.sales import SALES_LINES_CTE
 from marginlab.session import fresh_folder
 from marginlab.sources.sinks import DuplicateKeyError, replace_period_range, repeated_keys, stage
 from marginlab.sources.tables import tables
@@ -282,3 +283,47 @@ def month_end_close_run(spark, source, start=None, end=None, out_dir=None, stop_
         if name == stop_after:
             break
     return spark.read.parquet(os.path.join(folder, "_stages", "*"))
+
+
+REPLACE_PERIOD_RANGE_SQL = f"""
+with first as (
+  select 'raw' as stage, fisc_per, count(*) as n_rows,
+         cast(coalesce(sum(physical_case_qty), 0) as decimal(30,3)) as physical_cases,
+         cast(coalesce(sum(revenue), 0) as decimal(30,2)) as revenue
+  from copa_lines where loaded_at <= timestamp '{DEFAULT_T1}' group by fisc_per
+  union all
+  select 'lines', fisc_per, count(*), cast(coalesce(sum(mktg_vol_pc), 0) as decimal(30,3)),
+         cast(coalesce(sum(revenue), 0) as decimal(30,2))
+  from (with {SALES_LINES_CTE.replace("from copa_lines)", f"from copa_lines where loaded_at <= timestamp '{DEFAULT_T1}')")}
+        select * from lines) group by fisc_per
+), second as (
+  select 'raw' as stage, fisc_per, count(*) as n_rows,
+         cast(coalesce(sum(physical_case_qty), 0) as decimal(30,3)) as physical_cases,
+         cast(coalesce(sum(revenue), 0) as decimal(30,2)) as revenue
+  from copa_lines where loaded_at <= timestamp '{DEFAULT_T2}' group by fisc_per
+  union all
+  select 'lines', fisc_per, count(*), cast(coalesce(sum(mktg_vol_pc), 0) as decimal(30,3)),
+         cast(coalesce(sum(revenue), 0) as decimal(30,2))
+  from (with {SALES_LINES_CTE} select * from lines) group by fisc_per
+)
+select * from first where fisc_per not between '2024001' and '2024012'
+union all
+select * from second where fisc_per between '2024001' and '2024012'
+"""
+
+GUARDED_WRITE_SQL = f"""
+with {SALES_LINES_CTE}
+select fisc_per, material, cast(sum(mktg_vol_pc) as decimal(30,3)) as mktg_pc
+from lines where material is not null group by all
+"""
+
+APPEND_MERGE_SCHEMA_SQL = f"""
+with {SALES_LINES_CTE},
+m as (select fisc_per, material, cast(sum(mktg_vol_pc) as decimal(30,3)) as mktg_pc,
+             cast(sum(fin_vol_pc) as decimal(30,3)) as fin_pc
+      from lines where material is not null group by all),
+b as (select min(fisc_per) as lo, max(fisc_per) as hi from copa_lines)
+select fisc_per, material, mktg_pc, null::decimal(30,3) as fin_pc from m, b where fisc_per = lo
+union all
+select fisc_per, material, mktg_pc, fin_pc from m, b where fisc_per = hi
+"""
