@@ -6,7 +6,9 @@ from marginlab.plans import ledger, logistics, mixes, product_cost
 
 
 def plan_text(df):
-    return df._jdf.queryExecution().sparkPlan().toString()
+    """The formatted plan, as ``explain("formatted")`` prints it."""
+    jvm = df.sparkSession.sparkContext._jvm
+    return jvm.PythonSQLUtils.explainString(df._jdf.queryExecution(), "formatted")
 
 
 @pytest.mark.parametrize("fn", [logistics.allocate_haulage, mixes.mix_material, mixes.mix_full_case,
