@@ -16,10 +16,10 @@ from marginlab.config import DEFAULT_CONFIG, PnlConfig
 from marginlab.functions.columns import dbl
 from marginlab.operators.cascade import CP_KEYS, label_is_assigned, spread_tiers, to_lines
 from marginlab.operators.shares import join_on_scope
-from marginlab.plans.feeds import discounts_off_invoice_frame, feed_lines, mix_budget_frame
+from marginlab.plans.feeds import FEED_CTE, _neg_kind_sql, discounts_off_invoice_frame, feed_lines, mix_budget_frame
 from marginlab.plans.ledger import AMOUNT, code_map_of, gl_balances_frame, merged_balances, with_account_map
 from marginlab.plans.mixes import HIERARCHY, outlet_hierarchy, vol_mix_salesgrp_frame
-from marginlab.plans.sales import line_mix_frame, sales_line_base
+from marginlab.plans.sales import SALES_LINES_CTE, line_mix_frame, sales_line_base
 from marginlab.sources.tables import Tables, derived, tables
 
 
@@ -252,3 +252,33 @@ def allocate_support_services(spark, source, start=None, end=None) -> DataFrame:
     """Nine overhead pools to sales groups by budget share, then customers and products, then lines."""
     return allocate_support_services_frame(tables(spark, source, materialize=True), start, end)
 
+
+
+ALLOCATE_TO_LINES_SQL = f"""
+with {SALES_LINES_CTE}, {FEED_CTE},
+d as (
+  select fisc_per, regexp_replace(customer, '^\\s+|\\s+$', '', 'g') as customer, material,
+         {_neg_kind_sql(DEFAULT_CONFIG.off_invoice_kinds)}
+  from feed_once where feed = 'off_invoice'
+    and kind in ({", ".join(repr(k) for _, k in DEFAULT_CONFIG.off_invoice_kinds)})
+  group by 1, 2, 3
+),
+da as (select fisc_per, customer, material,
+              {" + ".join(f"cast({n} as double)" for n, _ in DEFAULT_CONFIG.off_invoice_kinds)} as a from d),
+m as (
+  select record_id, fisc_per, customer, material,
+         case when sum(mktg_vol_pc) over (partition by fisc_per, customer, material) = 0
+              then 1.0 / count(*) over (partition by fisc_per, customer, material)
+              else cast(mktg_vol_pc as double)
+                   / cast(sum(mktg_vol_pc) over (partition by fisc_per, customer, material) as double) end as line_mix
+  from lines
+)
+select m.record_id, m.fisc_per, m.customer, m.material, coalesce(da.a * m.line_mix, 0.0) as allocated,
+       0.0 as unallocated
+from m left join da on da.fisc_per = m.fisc_per and da.customer is not distinct from m.customer
+                    and da.material is not distinct from m.material
+union all
+select null, da.fisc_per, da.customer, da.material, 0.0, da.a from da
+where not exists (select 1 from m where m.fisc_per = da.fisc_per and m.customer is not distinct from da.customer
+                                    and m.material is not distinct from da.material)
+"""

@@ -18,13 +18,14 @@ from pyspark.sql import functions as F
 from marginlab.config import DEFAULT_CONFIG, PnlConfig
 from marginlab.functions.columns import dbl
 from marginlab.operators.shares import join_on_scope
-from marginlab.plans.billing import (billing_price_adjustment_frame, discounts_on_invoice_frame, memos_current_frame,
+from marginlab.plans.billing import (BILLING_CTE, billing_price_adjustment_frame, discounts_on_invoice_frame, memos_current_frame,
                                      rebates_frame)
 from marginlab.plans.feeds import discounts_off_invoice_frame, memos_historic_frame
-from marginlab.plans.ledger import AMOUNT, ledger_component_totals_frame
+from marginlab.plans.ledger import AMOUNT, GL_CTE, ledger_component_totals_frame
 from marginlab.plans.logistics import allocate_haulage_frame
 from marginlab.plans.product_cost import cogs_concentrate_variance_frame, cogs_material_totals_frame
-from marginlab.plans.sales import line_mix_frame, lines_with_factors
+from marginlab.plans.sales import SALES_LINES_CTE, line_mix_frame, lines_with_factors
+from marginlab.plans.standard_cost import STD_COST_CTE
 from marginlab.sources.tables import Tables, derived, tables
 
 PRICE_KEY = ["_doc", "_mat", "_item"]
@@ -331,3 +332,45 @@ def operating_profit(spark, source, start=None, end=None) -> DataFrame:
                                                    "cold_drink_operations", "operating_profit",
                                                    "operating_profit_full"])
 
+
+
+GROSS_REVENUE_SQL = f"""
+with {SALES_LINES_CTE}, {STD_COST_CTE}, {BILLING_CTE},
+bpa as (select bill_docnum, material, sales_itemnum, sum(condition_val) as ylp2
+        from conds where condition_type = 'YLP2' group by all),
+l as (select lines.*, case when lines.fisc_per >= '2024004' then lines.sales_itemnum end as item,
+             coalesce(sc.excise_tax_pc, 0) as ex
+      from lines left join sc using (fisc_per, material)),
+kt as (select ref_docnum, material, item, sum(mktg_vol_pc) as kt, count(*) as kn from l group by all),
+w as (select kt.*, b.ylp2 from kt join bpa b
+        on b.bill_docnum = kt.ref_docnum and b.material = kt.material and b.sales_itemnum is not distinct from kt.item),
+x as (
+  select l.*, coalesce(cast(w.ylp2 as double) * case when w.kt = 0 then 1.0 / w.kn
+                                                     else cast(l.mktg_vol_pc as double) / cast(w.kt as double) end,
+                       0.0) as y
+  from l left join w
+    on w.ref_docnum = l.ref_docnum and w.material = l.material and w.item is not distinct from l.item
+)
+select record_id, y / 1.12 as base_price_adj, cast(net_share as double) - y / 1.12 as base_price_excl_excise,
+       cast(excise_amount as double) as excise_from_copa, cast(fin_vol_pc as double) * cast(ex as double) as excise_std,
+       (cast(net_share as double) - y / 1.12) + cast(excise_amount as double) as base_price,
+       ((cast(net_share as double) - y / 1.12) + cast(excise_amount as double)) + y / 1.12 as gross_revenue,
+       (((cast(net_share as double) - y / 1.12) + cast(excise_amount as double)) + y / 1.12) * 1.12
+         as gross_wholesale_price
+from x
+"""
+
+OTHER_REVENUE_SQL = f"""
+with {SALES_LINES_CTE}, {GL_CTE},
+ct as (select l.fisc_per, l.profit_center, sum(case when a.pnlcomponent = 'misc_revenue' then l.balance end) as misc
+       from leading_lines l join acc a using (gl_account)
+       where a.pnlcomponent in ('misc_revenue', 'unused_discount') group by all)
+select record_id, fisc_per, cast(other_surcharge + fuel_surcharge as decimal(38,5)) as other_rev,
+       cast(other_surcharge + fuel_surcharge as decimal(38,5)) as other_rev_cust,
+       cast(0 as decimal(38,5)) as other_rev_non_cust
+from lines
+union all
+select null, fisc_per, cast(-sum(coalesce(misc, 0)) as decimal(38,5)), cast(0 as decimal(38,5)),
+       cast(-sum(coalesce(misc, 0)) as decimal(38,5))
+from ct group by fisc_per
+"""

@@ -118,3 +118,38 @@ def test_haulage_ties_to_pool(spark, request, folder):
     assert rows
     for r in rows:
         assert abs(r.difference) <= 1e-6 * abs(r.source) + 0.01
+
+
+@pytest.mark.parametrize("folder", ["small_dir", "odd_dir"])
+def test_approx_active_outlets_within_five_percent(spark, request, folder):
+    from marginlab.plans.reporting import approx_active_outlets
+    path = request.getfixturevalue(folder)
+    est = approx_active_outlets(spark, path)
+    exact = (spark.read.parquet(f"{path}/copa_lines.parquet").where(F.col("customer").isNotNull())
+             .groupBy("fisc_per", "sales_group").agg(F.count_distinct("customer").alias("exact")))
+    rows = est.join(exact, ["fisc_per", "sales_group"], "full").collect()
+    assert rows
+    for r in rows:
+        assert r.est_customers is not None and r.exact is not None
+        assert abs(r.est_customers - r.exact) <= 0.05 * r.exact
+
+
+@pytest.mark.parametrize("folder", ["small_dir", "odd_dir"])
+def test_allocations_tie_to_their_pools(spark, request, folder):
+    from marginlab.plans.allocation import allocate_marketing, allocate_selling_tiers, marketing_pools, \
+        selling_expense_pools
+    from marginlab.sources.tables import tables
+    path = request.getfixturevalue(folder)
+    src = tables(spark, path)
+    pools = {r.fisc_per: float(r.p) for r in marketing_pools(src).groupBy("fisc_per").agg(
+        F.sum("pool").alias("p")).collect()}
+    spread = {r.fisc_per: r.s for r in allocate_marketing(spark, path).groupBy("fisc_per").agg(
+        F.sum(F.col("tme") + F.col("unallocated")).alias("s")).collect()}
+    for period, pool in pools.items():
+        assert abs(spread.get(period, 0.0) - pool) <= 1e-6 * abs(pool) + 0.01
+    pools = {r.fisc_per: float(r.p) for r in selling_expense_pools(spark, path).groupBy("fisc_per").agg(
+        F.sum("pool").alias("p")).collect()}
+    spread = {r.fisc_per: r.s for r in allocate_selling_tiers(spark, path).groupBy("fisc_per").agg(
+        F.sum(F.col("selling") + F.col("unallocated")).alias("s")).collect()}
+    for period, pool in pools.items():
+        assert abs(spread.get(period, 0.0) - pool) <= 1e-6 * abs(pool) + 0.01
