@@ -81,21 +81,30 @@ def powers(base: int, count: int) -> np.ndarray:
     return np.multiply.accumulate(out)
 
 
-def hash_words(words: Words) -> np.ndarray:
-    """A 64-bit hash of each word's bytes, from running sums over blocks of about a megabyte."""
-    out = np.empty(len(words.starts), np.uint64)
+def range_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray, codes: np.ndarray | None = None) -> np.ndarray:
+    """A 64-bit hash of each range [starts, ends) of ``values``, from running sums over blocks; ``starts`` ascend.
+
+    With ``codes``, the values are places in that table.
+    """
+    out = np.empty(len(starts), np.uint64)
     at = 0
     while at < len(out):
-        low = words.starts[at]
-        stop = max(at + 1, int(np.searchsorted(words.ends, low + _BLOCK, side="right")))
-        codes = _BYTE_CODES[words.data[low: words.ends[stop - 1]]]
-        sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(codes * powers(_BASE, len(codes)), dtype=np.uint64)])
-        first, last = words.starts[at:stop] - low, words.ends[at:stop] - low
-        out[at:stop] = (sums[last] - sums[first]) * powers(pow(_BASE, -1, 1 << 64), len(codes))[first]
+        low = starts[at]
+        stop = max(at + 1, int(np.searchsorted(starts, low + _BLOCK)))
+        part = values[low: ends[at:stop].max()]
+        part = part if codes is None else codes[part]
+        sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(part * powers(_BASE, len(part)), dtype=np.uint64)])
+        first, last = starts[at:stop] - low, ends[at:stop] - low
+        out[at:stop] = (sums[last] - sums[first]) * powers(pow(_BASE, -1, 1 << 64), len(part))[first]
         at = stop
     return mix(out)
 
 
+def hash_words(words: Words) -> np.ndarray:
+    """A 64-bit hash of each word's bytes."""
+    return range_hashes(words.data, words.starts, words.ends, _BYTE_CODES)
+
+
 def run_hashes(hashes: np.ndarray, length: int) -> np.ndarray:
     """A hash of every run of ``length`` neighbouring values, in order."""
     count = max(0, len(hashes) - length + 1)
