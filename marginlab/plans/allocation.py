@@ -235,7 +235,9 @@ def allocate_support_services_frame(src: Tables, start=None, end=None, cfg: PnlC
     receivers = vol_mix_salesgrp_frame(src, start, end, cfg)
     cp, missed_groups = spread_tiers(to_groups.groupBy("fisc_per", "sales_grp", "label").agg(
         F.sum("amount").alias("amount")), receivers,
-        [(F.lit(True), ["fisc_per", "sales_grp"], "mktg_share_sales_grp")])
+        # A group not assigned lies under several business types, whose shares would add up to more than the amount.
+        [(~label_is_assigned("sales_grp"), ["fisc_per"], "mktg_share_period"),
+         (F.lit(True), ["fisc_per", "sales_grp"], "mktg_share_sales_grp")])
     lines = line_mixes(src, start, end)
     placed, missed_cp = to_lines(cp, lines)
     line_rows = placed.groupBy("record_id", "fisc_per", "label").agg(F.sum("amount").alias("support_services"))

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from marginlab.plans.mixes import vol_mix_brand_frame, vol_mix_custmat_frame, vol_mix_salesgrp_frame
 from marginlab.plans.sales import SALES_LINES_CTE
 from marginlab.session import fresh_folder
-from marginlab.sources.sinks import DuplicateKeyError, replace_period_range, repeated_keys, stage
+from marginlab.sources.sinks import DuplicateKeyError, refuse_repeats, repeated_keys, replace_period_range, stage
 from marginlab.sources.tables import tables
 
 
@@ -23,21 +23,13 @@ def output_folder(spark: SparkSession, out_dir: str | None, label: str) -> str:
     return out_dir or fresh_folder(spark, label)
 
 
-def check_unique(df: DataFrame, keys, sample: int = 10) -> None:
-    """Raise :class:`DuplicateKeyError` naming repeated keys; writes nothing."""
-    found = repeated_keys(df, keys).limit(sample).collect()
-    if found:
-        shown = ", ".join(str(tuple(r[k] for k in keys)) for r in found)
-        raise DuplicateKeyError(f"refused: key {tuple(keys)} repeats, for example {shown}")
-
-
 def store_range(spark: SparkSession, frame: DataFrame, table: str, start, end, out_dir: str | None,
                 keys=None) -> DataFrame:
     """Materialize ``frame``, check its key, then replace the range's periods of ``table``."""
     path = os.path.join(output_folder(spark, out_dir, table), table)
     staged = stage(spark, frame, table)
     if keys:
-        check_unique(staged, keys)
+        refuse_repeats(spark, repeated_keys(staged, keys), keys)
     return replace_period_range(spark, staged, path, start, end, staged=True)
 
 
@@ -79,7 +71,7 @@ def product_cost_frame(src, start=None, end=None) -> DataFrame:
 
     from marginlab.plans.product_cost import (cogs_absorption_frame, cogs_concentrate_variance_frame,
                                               cogs_material_totals_frame, cogs_material_variances_frame,
-                                              cogs_standard_only_frame)
+                                              cogs_standard_only_frame, product_volumes)
     cols = ["fisc_per", "material", "component", "std", "mix", "uv", "ppv", "srmv", "brand_adj", "absorbed", "cogs"]
     parts = [
         cogs_material_variances_frame(src, start, end),
@@ -92,19 +84,29 @@ def product_cost_frame(src, start=None, end=None) -> DataFrame:
         part = part.select(*[F.col(c) if c in part.columns else F.lit(None).cast("double").alias(c) for c in cols])
         rows = part if rows is None else rows.unionByName(part)
     totals = cogs_material_totals_frame(src, start, end).select(
-        "fisc_per", "material", F.lit("total").alias("component"), F.lit(None).cast("decimal(38,6)").alias("std"),
+        "fisc_per", "material", F.lit("total").alias("component"), F.col("std_total").alias("std"),
         F.lit(None).cast("double").alias("mix"), F.lit(None).cast("double").alias("uv"),
         F.lit(None).cast("double").alias("ppv"), F.lit(None).cast("double").alias("srmv"),
         F.lit(None).cast("double").alias("brand_adj"), F.col("absorption").alias("absorbed"),
         F.col("total_cogs").alias("cogs"))
-    return rows.unionByName(totals)
+    volumes = product_volumes(src, start, end).select("fisc_per", "material", F.col("fin_pc").cast("double").alias("_cases"))
+    per_case = {f"{name}_per_case": F.try_divide(name, F.nullif("_cases", F.lit(0.0))) for name in ("std", "cogs")}
+    rows = rows.withColumn("std", F.col("std").cast("double")).unionByName(totals)
+    return rows.join(volumes, ["fisc_per", "material"], "left").withColumns(per_case).drop("_cases")
+
+
+def cogs_material_totals(spark, source, start=None, end=None, out_dir=None) -> DataFrame:
+    """Product cost totals per period, key-checked, replacing the range's periods in ``vol_mix_mat``."""
+    from marginlab.plans.product_cost import cogs_material_totals_frame
+    frame = cogs_material_totals_frame(tables(spark, source), start, end)
+    return store_range(spark, frame, "vol_mix_mat", start, end, out_dir, keys=["fisc_per", "material"]).select(*frame.columns)
 
 
 def product_cost_job(spark, source, start=None, end=None, out_dir=None) -> DataFrame:
-    """Per period, product and component: standard, variances, total cost; key-checked into ``vol_mix_mat``."""
+    """Per period, product and component: standard, variances, total cost, in all and per case; key-checked into ``product_cost``."""
     src = tables(spark, source, materialize=True)
     frame = product_cost_frame(src, start, end)
-    return store_range(spark, frame, "vol_mix_mat", start, end, out_dir,
+    return store_range(spark, frame, "product_cost", start, end, out_dir,
                        keys=["fisc_per", "material", "component"]).select(*frame.columns)
 
 
@@ -259,14 +261,15 @@ STAGES = ("gl_balances_job", "vol_mix_custmat_job", "vol_mix_salesgrp_job", "vol
           "product_cost_job", "equipment_cost_job", "line_pnl_fact_job", "pnl_long_job", "negative_customer_job")
 
 
-def month_end_close_run(spark, source, start=None, end=None, out_dir=None, stop_after: str | None = None
-                        ) -> DataFrame:
+def month_end_close_run(spark, source, start=None, end=None, out_dir=None, stop_after: str | None = None,
+                        again: bool = False) -> DataFrame:
     """Run every stage for a range in dependency order; a rerun resumes after the last finished stage.
 
     Each stage replaces its range's periods (so rerunning a stage that
     stopped half way neither duplicates nor loses rows) and then records a
-    marker table; a restart skips stages whose marker exists.  Returns the
-    stage log.  ``stop_after`` ends the run after the named stage, as a stop
+    marker table for this range; a restart skips the range's stages whose marker
+    exists, unless ``again`` asks for a new run, as after late data.  Returns the
+    stage log of all ranges.  ``stop_after`` ends the run after the named stage, as a stop
     would.
     """
     from marginlab.sources.sinks import table_exists
@@ -275,8 +278,8 @@ def month_end_close_run(spark, source, start=None, end=None, out_dir=None, stop_
     src = tables(spark, source, materialize=True)
     functions = globals()
     for name in STAGES:
-        marker = os.path.join(folder, "_stages", name)
-        if not table_exists(spark, marker):
+        marker = os.path.join(folder, "_stages", f"{start or 'first'}-{end or 'last'}-{name}")
+        if again or not table_exists(spark, marker):
             functions[name](spark, src, start, end, out_dir=folder)
             spark.createDataFrame([(name, start or "", end or "")], "stage string, start string, end string") \
                 .write.mode("overwrite").parquet(marker)

@@ -163,11 +163,6 @@ def cogs_material_totals_frame(src: Tables, start=None, end=None) -> DataFrame:
                       "total_cogs", "cogs_rate")
 
 
-def cogs_material_totals(spark, source, start=None, end=None) -> DataFrame:
-    """Per product and period: standard total, variances, absorption, over/under, total cost, cost per case."""
-    return cogs_material_totals_frame(tables(spark, source), start, end)
-
-
 def _union_components(components) -> str:
     return " union all ".join(
         f"select fisc_per, material, fin_pc, '{c}' as component, {c}_pc as rate from pv" for c in components)

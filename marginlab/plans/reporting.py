@@ -84,9 +84,9 @@ YTD_MEASURES = {"ytd_revenue": "revenue", "ytd_gross_profit": "gross_profit", "y
 @derived
 def customer_ytd_frame(src: Tables, start=None, end=None) -> DataFrame:
     """Year-to-date revenue, gross profit (revenue less COGS), delivered margin and operating profit."""
-    from marginlab.plans.line_measures import line_pnl_frame
+    from marginlab.plans.fact import mixed_grain_fact_frame
     start, end = resolve_periods(src, start, end)
-    fact = line_pnl_frame(src, year_start(start), end).where(F.col("customer").isNotNull())
+    fact = mixed_grain_fact_frame(src, year_start(start), end).where(F.col("customer").isNotNull())
     monthly = fact.groupBy("customer", "fisc_per").agg(
         F.sum("revenue_after_curve").alias("revenue"),
         F.sum(F.col("revenue_after_curve") - F.col("total_cogs")).alias("gross_profit"),
@@ -230,7 +230,7 @@ def side_feed_load(spark, source, out_dir: str | None = None) -> DataFrame:
     src = tables(spark, source)
     clean, bad = side_feed_clean(src)
     folder = output_folder(spark, out_dir, "side_feeds")
-    clean.write.mode("overwrite").partitionBy("feed").parquet(f"{folder}/side_feeds_clean")
+    clean.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("feed").parquet(f"{folder}/side_feeds_clean")
     bad.write.mode("overwrite").parquet(f"{folder}/side_feeds_quarantine")
     stored = spark.read.schema(clean.schema).parquet(f"{folder}/side_feeds_clean")
     return stored.select(*src.side_feeds.columns)

@@ -2,16 +2,16 @@
 
 Tables are Parquet folders partitioned by fiscal period.  Replacing a range
 never removes anything before the new rows are fully computed: they are first
-written to a fresh staging folder below the shared folder, then Spark's
-``INSERT OVERWRITE`` swaps in each period of the range -- dynamically for
-periods with new rows, and with a static partition and no rows for range
-periods that have none, so those end up empty.  Parquet has no multi-partition
+written to a fresh staging folder below the shared folder, then a dynamic
+partition overwrite swaps in each period with new rows, and range periods that
+have none are overwritten with nothing.  Parquet has no multi-partition
 commit: a stop during the swap leaves some periods old and some new, and
 rerunning the same replacement completes it.
 """
 
 from __future__ import annotations
 
+import os
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -79,25 +79,29 @@ def replace_period_range(spark: SparkSession, df: DataFrame, path: str, start=No
     if not table_exists(spark, path):
         write_partitioned(staged, path, period_col, mode="append")
         return read_table(spark, path, staged.schema)
+    periods = staged.select(period_col).distinct()
+    stored = read_table(spark, path, staged.schema).where(in_range(period_col, start, end)).select(period_col).distinct()
+    emptied = sorted(row[0] for row in stored.join(periods, period_col, "left_anti").collect())
+    # The mode is set on the write itself, so periods outside the range survive under any session setting.
+    staged.sortWithinPartitions(period_col).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
+        period_col).parquet(path)
+    if emptied:
+        _empty_periods(spark, staged, path, period_col, emptied)
+    return read_table(spark, path, staged.schema)
+
+
+def _empty_periods(spark: SparkSession, rows: DataFrame, path: str, period_col: str, periods: list[str]) -> None:
+    """Leave no rows in these periods of a stored table."""
     name = f"marginlab_replace_{uuid.uuid4().hex[:12]}"
-    spark.sql(f"CREATE TABLE {name} ({_ddl(staged, period_col)}) USING parquet "
-              f"PARTITIONED BY ({period_col}) LOCATION '{path}'")
-    view = f"{name}_rows"
+    spark.sql(f"CREATE TABLE {name} ({_ddl(rows, period_col)}) USING parquet PARTITIONED BY ({period_col}) LOCATION '{path}'")
+    rows.createOrReplaceTempView(f"{name}_rows")
+    body = ", ".join(f"`{c}`" for c in rows.columns if c != period_col)
     try:
-        staged.createOrReplaceTempView(view)
-        body = ", ".join(f"`{c}`" for c in cols if c != period_col)
-        spark.sql(f"INSERT OVERWRITE TABLE {name} PARTITION ({period_col}) "
-                  f"SELECT {body}, `{period_col}` FROM {view}")
-        stored = {r[0] for r in read_table(spark, path, staged.schema).where(in_range(period_col, start, end))
-                  .select(period_col).distinct().collect()}
-        refreshed = {r[0] for r in staged.select(period_col).distinct().collect()}
-        for period in sorted(stored - refreshed):
-            spark.sql(f"INSERT OVERWRITE TABLE {name} PARTITION ({period_col} = '{period}') "
-                      f"SELECT {body} FROM {view} WHERE false")
+        for period in periods:
+            spark.sql(f"INSERT OVERWRITE TABLE {name} PARTITION ({period_col} = '{period}') SELECT {body} FROM {name}_rows WHERE false")
     finally:
-        spark.catalog.dropTempView(view)
+        spark.catalog.dropTempView(f"{name}_rows")
         spark.sql(f"DROP TABLE IF EXISTS {name}")
-    return read_table(spark, path, staged.schema)
 
 
 def repeated_keys(df: DataFrame, keys) -> DataFrame:
@@ -105,22 +109,26 @@ def repeated_keys(df: DataFrame, keys) -> DataFrame:
     return df.groupBy(*keys).agg(F.count(F.lit(1)).alias("n_rows")).where(F.col("n_rows") > 1)
 
 
-def guarded_write(spark: SparkSession, df: DataFrame, path: str, keys, period_col: str | None = "fisc_per",
-                  sample: int = 10) -> DataFrame:
+def refuse_repeats(spark: SparkSession, clashes: DataFrame, keys) -> None:
+    """Raise :class:`DuplicateKeyError` if there are repeated keys, naming the table that lists all of them."""
+    rejected = stage(spark, clashes.select(*keys).distinct(), "rejected-keys")
+    if count := rejected.count():
+        first = ", ".join(str(tuple(row)) for row in rejected.take(3))
+        raise DuplicateKeyError(f"refused: {count} values of key {tuple(keys)} repeat, such as {first}; "
+                                f"all are listed in {os.path.dirname(rejected.inputFiles()[0])}")
+
+
+def guarded_write(spark: SparkSession, df: DataFrame, path: str, keys, period_col: str | None = "fisc_per") -> DataFrame:
     """Append ``df`` only if its key is unique within it and new to the table; else raise.
 
     The check runs before anything is written, so a refused batch leaves the
-    table unchanged.  The error names up to ``sample`` offending keys.
+    table unchanged.  A null in a key equals another null.
     """
     staged = stage(spark, df, "guarded")
     clashes = repeated_keys(staged, keys).select(*keys)
     if table_exists(spark, path):
-        stored = read_table(spark, path, staged.schema).select(*keys)
-        clashes = clashes.unionByName(staged.select(*keys).join(stored, list(keys), "left_semi")).distinct()
-    found = clashes.limit(sample).collect()
-    if found:
-        shown = ", ".join(str(tuple(r)) for r in found)
-        raise DuplicateKeyError(f"refused: key {tuple(keys)} repeats, for example {shown}")
+        clashes = clashes.union(staged.select(*keys).intersect(read_table(spark, path, staged.schema).select(*keys)))
+    refuse_repeats(spark, clashes, keys)
     if period_col:
         write_partitioned(staged, path, period_col)
     else:

@@ -12,7 +12,7 @@ def plan_text(df):
 
 
 @pytest.mark.parametrize("fn", [logistics.allocate_haulage, mixes.mix_material, mixes.mix_full_case,
-                                product_cost.cogs_material_totals, ledger.ledger_pools])
+                                product_cost.cogs_absorption, ledger.ledger_pools])
 def test_no_python_udf_or_cartesian(spark, small_dir, fn):
     text = plan_text(fn(spark, small_dir))
     for bad in ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin"):
