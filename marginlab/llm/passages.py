@@ -84,7 +84,7 @@ def _similar(batch: pa.RecordBatch, first: np.ndarray, similarity: float) -> tup
     once; groups that hang together or have had every member drop out.
     """
     column = batch.column(batch.schema.get_field_index("shingles"))
-    begins, values = column.offsets.to_numpy().astype(np.int64), column.values.to_numpy().view(np.uint64)
+    begins, values = column.offsets.to_numpy().astype(np.int64), column.values.to_numpy().astype(np.uint64)
     group = np.repeat(np.arange(len(first) - 1), np.diff(first))
     label, rows = np.arange(len(group)), np.flatnonzero(np.diff(first)[group] > 1)
     left, right, turn = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)], 0
@@ -139,10 +139,10 @@ def repeated_passages(spark: SparkSession, docs: DataFrame, id_col: str = "doc_i
             kept = np.flatnonzero(((bitmap[at >> 3] >> (at & 7).astype(np.uint8)) & 1).any(axis=1))
             sizes = (found.last - found.first)[kept]
             offsets = np.concatenate([[0], np.cumsum(sizes)])
-            picked = found.shingles[np.arange(offsets[-1]) + np.repeat(found.first[kept] - offsets[:-1], sizes)]
+            picked = found.shingles[np.arange(offsets[-1]) + np.repeat(found.first[kept] - offsets[:-1], sizes)] >> np.uint64(32)
             owner = np.repeat(np.arange(len(kept)), sizes)
             order = np.lexsort((picked, owner))
-            picked, owner = picked[order].view(np.int64), owner[order]
+            picked, owner = picked[order].astype(np.uint32).view(np.int32), owner[order]
             new = np.append(True, (picked[1:] != picked[:-1]) | (owner[1:] != owner[:-1]))[:len(picked)]
             offsets = np.concatenate([[0], np.cumsum(np.bincount(owner[new], minlength=len(kept)))])
             yield pa.record_batch([
@@ -154,10 +154,13 @@ def repeated_passages(spark: SparkSession, docs: DataFrame, id_col: str = "doc_i
 
     found = stage(spark, rows.mapInArrow(
         candidates, "id long, start long, end long, paragraph long, buckets array<long>, shingles array<long>"), "paragraphs")
-    texts = found.groupBy("paragraph").agg(F.first("buckets").alias("buckets"), F.first("shingles").alias("shingles"))
-    members = texts.select("paragraph", F.explode("buckets").alias("bucket"))
-    mixed = stage(spark, members.groupBy("bucket").count().where("count > 1").select("bucket"), "buckets")
-    dealt = stage(spark, texts.select("paragraph", "shingles", F.explode("buckets").alias("bucket")).join(mixed, "bucket"), "members")
+    # Equal paragraphs need no check; shingles are fetched only for those that share a bucket with a different one.
+    members = found.select("paragraph", F.explode("buckets").alias("bucket")).distinct()
+    spread = members.groupBy("bucket").agg(F.min("paragraph").alias("least"), F.max("paragraph").alias("most"))
+    mixed = stage(spark, spread.where("least < most").select("bucket"), "buckets")
+    narrow = stage(spark, members.join(mixed, "bucket"), "members")
+    texts = found.join(narrow.select("paragraph").distinct(), "paragraph", "left_semi").select("paragraph", "shingles")
+    dealt = stage(spark, narrow.join(texts.dropDuplicates(["paragraph"]), "paragraph"), "shingles")
     links = link_within_groups(dealt, "paragraph", lambda batch, first: _similar(batch, first, similarity), cap=2_000)
     named = connected_components(spark, links)
     own = found.select("id", "start", "end", "paragraph").join(named, F.col("paragraph") == F.col("node"), "left").select(
