@@ -153,7 +153,7 @@ def repeated_passages(spark: SparkSession, docs: DataFrame, id_col: str = "doc_i
                 names=["id", "start", "end", "paragraph", "buckets", "shingles"])
 
     found = stage(spark, rows.mapInArrow(
-        candidates, "id long, start long, end long, paragraph long, buckets array<long>, shingles array<long>"), "paragraphs")
+        candidates, "id long, start long, end long, paragraph long, buckets array<long>, shingles array<int>"), "paragraphs")
     # Equal paragraphs need no check; shingles are fetched only for those that share a bucket with a different one.
     members = found.select("paragraph", F.explode("buckets").alias("bucket")).distinct()
     spread = members.groupBy("bucket").agg(F.min("paragraph").alias("least"), F.max("paragraph").alias("most"))
