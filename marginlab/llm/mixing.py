@@ -57,8 +57,12 @@ def fit_domains(docs: DataFrame, labelled: DataFrame, id_col: str = "doc_id", te
     gain = sum((F.when(F.col(f"n{k}") > 0, F.col(f"n{k}") * F.log(F.col(f"n{k}") * total / (F.col("n") * sizes[name]))).otherwise(0.0)
                 for k, name in enumerate(domains)), F.lit(0.0))
     # Words typical of one domain; others say more about language and length than about the domain.
-    most = F.greatest(*(F.col(f"n{k}") / sizes[name] for k, name in enumerate(domains)), F.lit(0.0))
-    top = words.where((F.col("word") != "") & (F.col("n") >= 5) & (most >= 3 * F.col("n") / total)).orderBy(gain.desc(), "word").limit(MARKERS).collect()
+    typical = F.lit(len(domains) < 2)
+    for k, name in enumerate(domains):
+        rest = total - sizes[name]
+        if sizes[name] <= rest:
+            typical |= F.col(f"n{k}") / sizes[name] >= 3 * (F.col("n") - F.col(f"n{k}")) / rest
+    top = words.where((F.col("word") != "") & (F.col("n") >= 5) & typical).orderBy(gain.desc(), "word").limit(MARKERS).collect()
     base, markers = [math.log(sizes[name] / total) for name in domains], {row.word: [] for row in top}
     for k, name in enumerate(domains):
         for row in top:
