@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def link_within_groups(rows: DataFrame, member: str, find: Callable, cap: int = 10_000, order: str | None = None) -> DataFrame:
+def link_within_groups(rows: DataFrame, member: str, find: Callable, cap: int = 10_000, order: str | None = None,
+                       sizes: DataFrame | None = None) -> DataFrame:
     """Links between members of the same ``bucket`` of ``rows``, as long columns (a, b).
 
     ``find(batch, first)`` gets an Arrow batch with whole groups, rows
@@ -20,8 +21,10 @@ def link_within_groups(rows: DataFrame, member: str, find: Callable, cap: int =
     A bucket of more than ``cap`` rows is dealt into parts by a hash of its
     members, and every two parts meet in a cell of their own.  So all pairs are
     compared, and no task needs more than twice ``cap`` rows of one bucket.
+    ``sizes`` may give the same buckets without the columns that make ``rows``
+    costly to compute, so that counting them does not compute these.
     """
-    large = rows.groupBy("bucket").count().where(F.col("count") > cap)
+    large = (rows if sizes is None else sizes).groupBy("bucket").count().where(F.col("count") > cap)
     large = large.select("bucket", F.ceil(F.col("count") / cap).cast("int").alias("parts"))
     if large.isEmpty():
         cells = rows.withColumn("cell", F.lit(0))

@@ -155,13 +155,15 @@ def repeated_passages(spark: SparkSession, docs: DataFrame, id_col: str = "doc_i
     found = stage(spark, rows.mapInArrow(
         candidates, "id long, start long, end long, paragraph long, buckets array<long>, shingles array<int>"), "paragraphs")
     # Equal paragraphs need no check; shingles are fetched only for those that share a bucket with a different one.
-    members = found.select("paragraph", F.explode("buckets").alias("bucket")).distinct()
-    spread = members.groupBy("bucket").agg(F.min("paragraph").alias("least"), F.max("paragraph").alias("most"))
-    mixed = stage(spark, spread.where("least < most").select("bucket"), "buckets")
-    narrow = stage(spark, members.join(mixed, "bucket"), "members")
-    texts = found.join(narrow.select("paragraph").distinct(), "paragraph", "left_semi").select("paragraph", "shingles")
-    dealt = stage(spark, narrow.join(texts.dropDuplicates(["paragraph"]), "paragraph"), "shingles")
-    links = link_within_groups(dealt, "paragraph", lambda batch, first: _similar(batch, first, similarity), cap=2_000)
+    # Similar paragraphs mostly share several buckets, so of the buckets with the same members one is enough.
+    kinds = found.select("paragraph", "buckets").distinct().select("paragraph", F.explode("buckets").alias("bucket"))
+    held = kinds.groupBy("bucket").agg(F.min("paragraph").alias("least"), F.max("paragraph").alias("most"),
+                                       F.bit_xor("paragraph").alias("all"), F.count(F.lit(1)).alias("members"))
+    mixed = held.where("least < most").groupBy("least", "most", "all", "members").agg(F.min("bucket").alias("bucket")).select("bucket")
+    narrow = stage(spark, kinds.join(mixed, "bucket"), "members")
+    texts = found.join(narrow.select("paragraph").distinct(), "paragraph", "left_semi").select("paragraph", "shingles").distinct()
+    links = link_within_groups(narrow.join(texts, "paragraph"), "paragraph", lambda batch, first: _similar(batch, first, similarity),
+                               cap=2_000, sizes=narrow)
     named = connected_components(spark, links)
     own = found.select("id", "start", "end", "paragraph").join(named, F.col("paragraph") == F.col("node"), "left").select(
         "id", "start", "end", F.coalesce("component", "paragraph").alias("component"))
