@@ -311,29 +311,6 @@ def incidence_cost(spark, source, start=None, end=None) -> DataFrame:
                                                    "nsr_base_incidence", "cogs_incidence", "cogs_concentrate"])
 
 
-def deductions(spark, source, start=None, end=None) -> DataFrame:
-    """Twelve off-invoice deduction measures per line and their total."""
-    return _projection(spark, source, start, end, MEASURES["discounts"][4:])
-
-
-def net_revenue(spark, source, start=None, end=None) -> DataFrame:
-    """Total discounts, net sales revenue and revenue before and after the curve per line."""
-    return _projection(spark, source, start, end, ["total_discounts", *MEASURES["net_revenue"][:4]])
-
-
-def delivered_margin(spark, source, start=None, end=None) -> DataFrame:
-    """Fully delivered margin before and after the curve and total logistics cost per line."""
-    return _projection(spark, source, start, end, ["fdm_before_curve", "fdm_after_curve", "total_logistics"])
-
-
-def operating_profit(spark, source, start=None, end=None) -> DataFrame:
-    """Operating profit per line and a fully loaded variant (curve and support services)."""
-    return _projection(spark, source, start, end, ["fdm_after_curve", "tme", "selling_expenses",
-                                                   "cold_drink_operations", "operating_profit",
-                                                   "operating_profit_full"])
-
-
-
 GROSS_REVENUE_SQL = f"""
 with {SALES_LINES_CTE}, {STD_COST_CTE}, {BILLING_CTE},
 bpa as (select bill_docnum, material, sales_itemnum, sum(condition_val) as ylp2
