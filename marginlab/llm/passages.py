@@ -1,9 +1,12 @@
-"""Removal of passages that repeat across documents: MinHash bands over short paragraphs, exact Jaccard, components.
+"""Removal of passages that repeat across documents: equal sentences, MinHash bands, exact Jaccard, components.
 
-Repeated passages start and end anywhere in a line, so paragraphs are cut by
-content: one starts at every sentence whose hash is below the next one's, and
-ends with the sentence that completes LEAST_WORDS words.  Two copies of a
-passage hold the same paragraphs wherever they stand.
+Repeated passages start and end anywhere in a line, so texts are cut by content
+and two copies of a passage hold the same paragraphs wherever they stand:
+
+- From every sentence to the one that completes LEAST_WORDS words, and back
+  from every sentence likewise.  These find all whole sentences of equal copies.
+- Longer paragraphs that follow each other without gaps.  One changed word
+  leaves most of their shingles equal, so they find copies that differ a little.
 """
 
 from __future__ import annotations
@@ -15,6 +18,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,6 +29,9 @@ from marginlab.sources.sinks import stage
 
 SHINGLE_WORDS, SIMILARITY, RECALL = 5, 0.8, 0.98
 LEAST_WORDS = 16
+#: Longer paragraphs start at sentences whose hash is the least within this many words on either side, so they have as many
+#: at least; below 50, a changed word in the middle takes the similarity under SIMILARITY.
+REACH_WORDS = 50
 _ROWS = 2
 _ENDS = np.frombuffer(b".!?", np.uint8)
 #: Bits of the map of repeated buckets that every task gets, 16 MB; a fuller map lets more paragraphs through, never fewer.
@@ -37,18 +44,37 @@ def bands_for(similarity: float = SIMILARITY, recall: float = RECALL, rows: int
 
 
 class Paragraphs(NamedTuple):
-    """Paragraphs of a text column: row, byte range within the row's text, hash, bands, and their shingles' range."""
+    """Paragraphs of a text column: row, byte range within the row's text, and hash.
+
+    The first ``len(same)`` have a key in ``same`` that equal ones share.  Those numbered ``near`` also have ``bands``, and
+    their shingles are [first, last) of ``shingles``.
+    """
 
     row: np.ndarray
     start: np.ndarray
     end: np.ndarray
     hash: np.ndarray
+    same: np.ndarray
+    near: np.ndarray
     bands: np.ndarray
     shingles: np.ndarray
     first: np.ndarray
     last: np.ndarray
 
 
+def _heads(own: np.ndarray, starts: np.ndarray, row: np.ndarray) -> np.ndarray:
+    """Sentences that start a longer paragraph: the first of each row, and those with the least hash around."""
+    place = starts + REACH_WORDS * (row + 1)  # rows do not see each other
+    least = np.full(place[-1] + 2 * REACH_WORDS if len(place) else 0, np.iinfo(np.uint64).max, np.uint64)
+    least[place] = own
+    step = 1
+    while step < REACH_WORDS and len(place):
+        more = min(step, REACH_WORDS - step)
+        least[:-more] = np.minimum(least[:-more], least[more:])
+        step += more
+    return np.flatnonzero((own == np.minimum(least[place], least[place - REACH_WORDS + 1])) | (np.diff(row, prepend=-1) != 0))
+
+
 def cut(texts: pa.Array, bands: int) -> Paragraphs:
     words = find_words(texts)
     hashes, n = hash_words(words), len(words.starts)
@@ -59,22 +85,63 @@ def cut(texts: pa.Array, bands: int) -> Paragraphs:
     stops[words.first[1:][np.diff(words.first) > 0] - 1] = True
     ends = np.flatnonzero(stops)
     starts = np.concatenate([[0], ends[:-1] + 1])[:len(ends)]
-    own = range_hashes(hashes, starts, ends + 1)
+    own, of, number = range_hashes(hashes, starts, ends + 1), row[starts], np.arange(len(ends))
     follows = np.append(own[1:], np.uint64(0))[:len(own)] > own
-    follows[np.append(row[starts[1:]] != row[starts[:-1]], True)[:len(own)]] = True
+    follows[np.append(of[1:] != of[:-1], True)[:len(own)]] = True
     full = np.searchsorted(ends, starts + LEAST_WORDS - 1)
-    inside = full < len(ends)
-    inside[inside] = row[ends[full[inside]]] == row[starts[inside]]
-    first, last = starts[follows & inside], ends[full[follows & inside]] + 1
+    ahead = full < len(ends)
+    ahead[ahead] = of[full[ahead]] == of[ahead]
+    back = np.searchsorted(starts, ends + 1 - LEAST_WORDS, side="right") - 1
+    behind = back >= 0
+    behind[behind] = of[back[behind]] == of[behind]
+    codes = number * len(ends) + full
+    short = np.unique(np.concatenate([codes[ahead], back[behind] * len(ends) + number[behind]]))
+    opens, closes = np.divmod(short, max(1, len(ends)))
+    heads = _heads(own, starts, of)
+    tails = np.append(heads[1:], len(ends))[:len(heads)] - 1
+    long = ends[tails] - starts[heads] + 1 >= LEAST_WORDS
+    heads, tails = heads[long], tails[long]
+    same = range_hashes(hashes, starts[opens], ends[closes] + 1)
+    own = np.concatenate([same, range_hashes(hashes, starts[heads], ends[tails] + 1)])
+    first, last = starts[np.concatenate([opens, heads])], ends[np.concatenate([closes, tails])] + 1
+    near = np.concatenate([np.searchsorted(short, codes[ahead & follows]), len(short) + np.arange(len(heads))])
     runs = run_hashes(hashes, SHINGLE_WORDS)
-    pairs = np.stack([first, last - SHINGLE_WORDS + 1], axis=1).ravel()
-    keys = np.zeros((len(first), bands), np.uint64)
-    for k in range(bands * _ROWS if len(first) else 0):
+    pairs = np.stack([first[near], last[near] - SHINGLE_WORDS + 1], axis=1).ravel()
+    keys = np.zeros((len(near), bands), np.uint64)
+    for k in range(bands * _ROWS if len(near) else 0):
         values = np.append(mix(runs + np.uint64(k * 0x5851F42D4C957F2D % (1 << 64))), np.uint64(0))
         keys[:, k // _ROWS] = keys[:, k // _ROWS] * np.uint64(0x9E3779B97F4A7C15) + np.minimum.reduceat(values, pairs)[::2] + np.uint64(k)
     base = words.rows[row[first]]
-    return Paragraphs(row[first], words.starts[first] - base, words.ends[last - 1] - base, range_hashes(hashes, first, last),
-                      mix(keys), runs, first, last - SHINGLE_WORDS + 1)
+    return Paragraphs(row[first], words.starts[first] - base, words.ends[last - 1] - base, own, mix(same), near, mix(keys), runs,
+                      first[near], last[near] - SHINGLE_WORDS + 1)
+
+
+def _shingle_sets(found: Paragraphs, picked: np.ndarray) -> pa.ListArray:
+    """Sorted distinct shingles of these places in ``near``."""
+    sizes = (found.last - found.first)[picked]
+    offsets = np.concatenate([[0], np.cumsum(sizes)])
+    values = found.shingles[np.arange(offsets[-1]) + np.repeat(found.first[picked] - offsets[:-1], sizes)] >> np.uint64(32)
+    owner = np.repeat(np.arange(len(picked)), sizes)
+    order = np.lexsort((values, owner))
+    values, owner = values[order].astype(np.uint32).view(np.int32), owner[order]
+    new = np.append(True, (values[1:] != values[:-1]) | (owner[1:] != owner[:-1]))[:len(values)]
+    offsets = np.concatenate([[0], np.cumsum(np.bincount(owner[new], minlength=len(picked)))])
+    return pa.ListArray.from_arrays(offsets.astype(np.int32), pa.array(values[new]))
+
+
+def _share_map(spark: SparkSession, values: DataFrame) -> Broadcast:
+    """A bit for each value of the only column, modulo _MAP_BITS, for every task."""
+    place = F.pmod(F.col(values.columns[0]), F.lit(_MAP_BITS))
+    parts = values.groupBy(F.shiftright(place, 15).alias("part")).agg(F.bitmap_construct_agg(place % (1 << 15)).alias("bits")).collect()
+    seen = np.zeros((_MAP_BITS >> 15, 4096), np.uint8)
+    for part, bits in parts:
+        seen[part] = np.frombuffer(bits, np.uint8)
+    return spark.sparkContext.broadcast(seen.tobytes())
+
+
+def _in_map(shared: Broadcast, values: np.ndarray) -> np.ndarray:
+    at = (values % np.uint64(_MAP_BITS)).astype(np.int64)
+    return (np.frombuffer(shared.value, np.uint8)[at >> 3] >> (at & 7).astype(np.uint8)) & 1 == 1
 
 
 def _similar(batch: pa.RecordBatch, first: np.ndarray, similarity: float) -> tuple[np.ndarray, np.ndarray]:
@@ -121,47 +188,43 @@ def repeated_passages(spark: SparkSession, docs: DataFrame, id_col: str = "doc_i
 
     def keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches, "text"):
-            yield pa.record_batch([pa.array(cut(batch.column(1), bands).bands.ravel().view(np.int64))], names=["bucket"])
+            found = cut(batch.column(1), bands)
+            yield pa.record_batch([pa.array(np.concatenate([found.same, found.bands.ravel()]).view(np.int64))], names=["bucket"])
 
-    twice = rows.mapInArrow(keys, "bucket long").groupBy("bucket").count().where("count > 1")
-    place = F.pmod("bucket", F.lit(_MAP_BITS))
-    parts = twice.groupBy(F.shiftright(place, 15).alias("part")).agg(F.bitmap_construct_agg(place % (1 << 15)).alias("bits")).collect()
-    seen = np.zeros((_MAP_BITS >> 15, 4096), np.uint8)
-    for part, bits in parts:
-        seen[part] = np.frombuffer(bits, np.uint8)
-    shared = spark.sparkContext.broadcast(seen.tobytes())
+    twice = _share_map(spark, rows.mapInArrow(keys, "bucket long").groupBy("bucket").count().where("count > 1").select("bucket"))
 
     def candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bitmap = np.frombuffer(shared.value, np.uint8)
         for batch in text_slices(batches, "text"):
             found = cut(batch.column(1), bands)
-            at = (found.bands % np.uint64(_MAP_BITS)).astype(np.int64)
-            kept = np.flatnonzero(((bitmap[at >> 3] >> (at & 7).astype(np.uint8)) & 1).any(axis=1))
-            sizes = (found.last - found.first)[kept]
-            offsets = np.concatenate([[0], np.cumsum(sizes)])
-            picked = found.shingles[np.arange(offsets[-1]) + np.repeat(found.first[kept] - offsets[:-1], sizes)] >> np.uint64(32)
-            owner = np.repeat(np.arange(len(kept)), sizes)
-            order = np.lexsort((picked, owner))
-            picked, owner = picked[order].astype(np.uint32).view(np.int32), owner[order]
-            new = np.append(True, (picked[1:] != picked[:-1]) | (owner[1:] != owner[:-1]))[:len(picked)]
-            offsets = np.concatenate([[0], np.cumsum(np.bincount(owner[new], minlength=len(kept)))])
+            hits, sizes = _in_map(twice, found.bands), np.zeros(len(found.row), np.int32)
+            sizes[found.near] = hits.sum(axis=1)
+            kept = sizes > 0
+            kept[:len(found.same)] |= _in_map(twice, found.same)
             yield pa.record_batch([
                 batch.column(0).take(pa.array(found.row[kept])), pa.array(found.start[kept]), pa.array(found.end[kept]),
                 pa.array(found.hash[kept].view(np.int64)),
-                pa.ListArray.from_arrays(np.arange(len(kept) + 1, dtype=np.int32) * bands, pa.array(found.bands[kept].ravel().view(np.int64))),
-                pa.ListArray.from_arrays(offsets.astype(np.int32), pa.array(picked[new]))],
-                names=["id", "start", "end", "paragraph", "buckets", "shingles"])
+                pa.ListArray.from_arrays(np.concatenate([[0], np.cumsum(sizes[kept])]).astype(np.int32), pa.array(found.bands[hits].view(np.int64)))],
+                names=["id", "start", "end", "paragraph", "buckets"])
 
     found = stage(spark, rows.mapInArrow(
-        candidates, "id long, start long, end long, paragraph long, buckets array<long>, shingles array<int>"), "paragraphs")
+        candidates, "id long, start long, end long, paragraph long, buckets array<long>"), "paragraphs")
     # Equal paragraphs need no check; shingles are fetched only for those that share a bucket with a different one.
     # Similar paragraphs mostly share several buckets, so of the buckets with the same members one is enough.
-    kinds = found.select("paragraph", "buckets").distinct().select("paragraph", F.explode("buckets").alias("bucket"))
+    kinds = found.where(F.size("buckets") > 0).select("paragraph", "buckets").distinct().select("paragraph", F.explode("buckets").alias("bucket"))
     held = kinds.groupBy("bucket").agg(F.min("paragraph").alias("least"), F.max("paragraph").alias("most"),
                                        F.bit_xor("paragraph").alias("all"), F.count(F.lit(1)).alias("members"))
     mixed = held.where("least < most").groupBy("least", "most", "all", "members").agg(F.min("bucket").alias("bucket")).select("bucket")
     narrow = stage(spark, kinds.join(mixed, "bucket"), "members")
-    texts = found.join(narrow.select("paragraph").distinct(), "paragraph", "left_semi").select("paragraph", "shingles").distinct()
+    wanted = _share_map(spark, narrow.select("paragraph"))
+
+    def shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in text_slices(batches, "text"):
+            found = cut(batch.column(0), 0)
+            own, at = np.unique(found.hash[found.near], return_index=True)
+            kept = _in_map(wanted, own)
+            yield pa.record_batch([pa.array(own[kept].view(np.int64)), _shingle_sets(found, at[kept])], names=["paragraph", "shingles"])
+
+    texts = rows.select("text").mapInArrow(shingles, "paragraph long, shingles array<int>").distinct()
     links = link_within_groups(narrow.join(texts, "paragraph"), "paragraph", lambda batch, first: _similar(batch, first, similarity),
                                cap=2_000, sizes=narrow)
     named = connected_components(spark, links)

@@ -130,6 +130,26 @@ def test_passages_stay_in_the_first_document(spark):
     assert found[2].kept_in == [1] and found[2].text.startswith(prose("z")) and len(found[2].text) < len(rows[1][1]) - len(shared) // 2
 
 
+def test_every_sentence_of_a_repeated_passage_goes(spark):
+    """Whole sentences of 5 to 24 words, all of them in both documents, between sentences of their own."""
+    def prose(seed, count):
+        return " ".join(" ".join(f"{seed}{i}x{k}" for k in range(5 + i * 7 % 20)) + "." for i in range(count))
+
+    rows = [(n, f"{prose(f'a{n}', 3)} {prose(f's{n // 2}', 5)} {prose(f'b{n}', 3)}") for n in range(40)]
+    found = {row.row.doc_id: row.text for row in passages.cut_passages(spark, spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert found == {n: text if n % 2 == 0 else f"{prose(f'a{n}', 3)} {prose(f'b{n}', 3)}" for n, text in rows}
+
+
+def test_passages_with_a_changed_word_go(spark):
+    """The copy has one other word in every tenth sentence; most of these sentences go with the text around them."""
+    def prose(seed, changed=""):
+        return " ".join(" ".join(f"{seed}{i}x{k}{changed if i % 10 == 5 and k == 6 else ''}" for k in range(12)) + "." for i in range(200))
+
+    rows = [(1, prose("s")), (2, prose("s", "new"))]
+    found = {row.row.doc_id: row.text for row in passages.cut_passages(spark, spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert found[1] == rows[0][1] and found[2].count("new") <= 10
+
+
 def test_top_k_matches_brute_force(spark):
     rng = np.random.default_rng(3)
     vectors = rng.normal(size=(500, 6)).round(2)
