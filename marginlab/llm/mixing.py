@@ -96,7 +96,8 @@ def fit_rates(spark: SparkSession, chances: DataFrame, domains: list[str], targe
     """Gradient steps for ``chances`` (chances, tokens), one row per document.
 
     Documents with equal probabilities get equal rates, so they are summed up
-    first.  The largest total is aimed at that needs no domain more than once.
+    first.  The domain with the largest target sets the total, so that its
+    documents stay; a domain with less than its share falls short of it.
     """
     cells = stage(spark, chances.groupBy("chances").agg(F.sum("tokens").alias("tokens")), "cells")
 
@@ -106,11 +107,12 @@ def fit_rates(spark: SparkSession, chances: DataFrame, domains: list[str], targe
 
     there = totals(F.lit(1.0))
     weights = [targets.get(name, 0.0) for name in domains]
-    most = min((have / want for have, want in zip(there, weights) if want > 0 and have > 0), default=0.0)
+    _, share = max(((want, have / want) for have, want in zip(there, weights) if want > 0 and have > 0), default=(0.0, 0.0))
+    aims = [min(have, want * share) for have, want in zip(there, weights)]
     steps: list[list[float]] = []
-    for _ in range(STEPS if most else 0):
+    for _ in range(STEPS if share else 0):
         now = totals(_rate(F.col("chances"), steps)) if steps else there
-        off = [(x - want * most) / have if have else 0.0 for x, want, have in zip(now, weights, there)]
+        off = [(x - aim) / have if have else 0.0 for x, aim, have in zip(now, aims, there)]
         if steps and max(map(abs, off)) < 0.002:
             break
         steps.append(off)
