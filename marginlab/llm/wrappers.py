@@ -84,12 +84,12 @@ def parse(page: str) -> Node:
 
 
 class Part:
-    """A part of a wrapper; a text slot has label ``#`` and ``fixed`` while all pages agree on its text."""
+    """A part of a wrapper, seen on ``pages``; a text slot has label ``#`` and ``fixed``, a hash, while these agree on its text."""
 
-    __slots__ = ("label", "optional", "repeated", "parts", "fixed", "size")
+    __slots__ = ("label", "optional", "repeated", "parts", "fixed", "size", "pages")
 
     def __init__(self, label: str):
-        self.label, self.optional, self.repeated, self.parts, self.fixed, self.size = label, False, False, [], None, 0
+        self.label, self.optional, self.repeated, self.parts, self.fixed, self.size, self.pages = label, False, False, [], None, 0, 1
 
 
 def wrapper_of(node: Node) -> Part:
@@ -100,21 +100,28 @@ def wrapper_of(node: Node) -> Part:
             if not (text := " ".join(part.split())):
                 continue
             new = Part("#")
-            new.fixed, new.size = text, len(text)
+            new.fixed, new.size = hash(text), len(text)
         else:
             new = wrapper_of(part)
         if out.parts and out.parts[-1].label == new.label:
-            new = align(out.parts.pop(), new)
+            new = align(out.parts.pop(), new, True)
             new.repeated = True
         out.parts.append(new)
     return out
 
 
-def align(a: Part, b: Part) -> Part:
-    """One wrapper for all that either wrapper matches: parts only one of them has are optional."""
+def align(a: Part, b: Part, neighbours: bool = False) -> Part:
+    """One wrapper for all that either wrapper matches: parts only one of them has are optional.
+
+    ``neighbours`` stand on the same pages, so their texts are fixed together instead of compared.
+    """
     out = Part(a.label)
     out.optional, out.repeated, out.size = a.optional or b.optional, a.repeated or b.repeated, a.size + b.size
-    out.fixed = a.fixed if a.fixed == b.fixed else None
+    if neighbours:
+        out.fixed = None if a.fixed is None or b.fixed is None else hash((a.fixed, b.fixed))
+        out.pages = max(a.pages, b.pages)
+    else:
+        out.fixed, out.pages = a.fixed if a.fixed == b.fixed else None, a.pages + b.pages
     x, y = a.parts, b.parts
     longest = [[0] * (len(y) + 1) for _ in range(len(x) + 1)]
     for i in range(len(x) - 1, -1, -1):
@@ -123,7 +130,7 @@ def align(a: Part, b: Part) -> Part:
     i = j = 0
     while i < len(x) or j < len(y):
         if i < len(x) and j < len(y) and x[i].label == y[j].label:
-            new, i, j = align(x[i], y[j]), i + 1, j + 1
+            new, i, j = align(x[i], y[j], neighbours), i + 1, j + 1
         else:
             if j == len(y) or i < len(x) and longest[i + 1][j] >= longest[i][j + 1]:
                 new, i = x[i], i + 1
@@ -131,7 +138,7 @@ def align(a: Part, b: Part) -> Part:
                 new, j = y[j], j + 1
             new.optional = True
         if out.parts and out.parts[-1].label == new.label:
-            new = align(out.parts.pop(), new)
+            new = align(out.parts.pop(), new, True)
             new.repeated = True
         out.parts.append(new)
     return out
@@ -142,14 +149,14 @@ def _aside(label: str, inside: bool) -> bool:
     return tag in _ASIDE_TAGS and not (inside and tag == "header") or bool(names and _ASIDE_NAMES.search(names))
 
 
-def _slots(part: Part) -> int:
-    """Characters in text slots that differ between pages; fixed texts count for little."""
-    own = part.size if part.label == "#" and part.fixed is None else part.size // 20
-    return own + sum(_slots(x) for x in part.parts if not _aside(x.label, False))
+def _varying(part: Part) -> int:
+    """Characters in text slots, without those that several pages have alike."""
+    own = part.size if part.label == "#" and (part.fixed is None or part.pages < 2) else 0
+    return own + sum(_varying(x) for x in part.parts if not _aside(x.label, False))
 
 
 def article_paths(wrapper: Part) -> list[str]:
-    """Paths of the parts that hold the article: article or main tags, else the innermost part with most of the slots' text."""
+    """Paths of the parts that hold the article: article or main tags, else the innermost part with all varying text."""
     found, queue = {"article": [], "main": []}, [(wrapper, "")]
     while queue:
         part, path = queue.pop()
@@ -162,9 +169,9 @@ def article_paths(wrapper: Part) -> list[str]:
         return paths
     part, path = wrapper, ""
     while True:
-        whole = _slots(part)
+        whole = _varying(part)
         inner = [x for x in part.parts if x.label.partition(".")[0] in _CONTAINERS | {"html"} and not _aside(x.label, False)
-                 and _slots(x) * 10 >= whole * 8]
+                 and _varying(x) == whole]
         if not inner or not whole:
             return [path]
         part, path = inner[0], f"{path}/{inner[0].label}"
