@@ -13,6 +13,7 @@ import json
 import os
 import re
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -177,21 +178,54 @@ def article_paths(wrapper: Part) -> list[str]:
         part, path = inner[0], f"{path}/{inner[0].label}"
 
 
-def infer(pages: list[str]) -> list[str]:
+class Place(NamedTuple):
+    """Paths of the parts that hold the article, and of all parts known to lie outside; None if article or main tags tell."""
+
+    article: list[str]
+    outside: list[str] | None
+
+
+def infer(pages: list[str]) -> Place:
     """Where the article lies on these pages of one host."""
     wrapper = None
     for page in pages:
         own = wrapper_of(parse(page))
         wrapper = own if wrapper is None else align(wrapper, own)
-    return article_paths(wrapper) if wrapper else []
+    if wrapper is None:
+        return Place([], [])
+    article = article_paths(wrapper)
+    if article[0].rpartition("/")[2].partition(".")[0] in ("article", "main"):
+        return Place(article, None)
+    return Place(article, sorted(_paths(wrapper, set(article)) - set(article)))
+
+
+def _paths(top: Part | Node, ends: set[str]) -> set[str]:
+    """Paths of all parts that are no asides; nothing below ``ends``."""
+    found, queue = set(), [(top, "")]
+    while queue:
+        part, path = queue.pop()
+        found.add(path)
+        if path not in ends:
+            queue += [(x, f"{path}/{x.label}") for x in part.parts if not isinstance(x, str) and x.label != "#" and not _aside(x.label, False)]
+    return found
+
 
+def main_text(page: str, place: Place) -> str:
+    """Text of the article's parts, block after block, and of parts that the wrapper does not know.
 
-def main_text(page: str, paths: list[str]) -> str:
-    """Text of the parts at ``paths``, block after block; a page without these parts is its own example."""
+    A page without any of the article's parts is its own example.
+    """
     blocks: list[list[str]] = [[]]
+    tree, wanted = parse(page), set(place.article)
+    if _paths(tree, wanted).isdisjoint(wanted):
+        wanted, outside = set(article_paths(wrapper_of(tree))), None
+    else:
+        outside = None if place.outside is None else set(place.outside)
 
-    def walk(node: Node, path: str, inside: bool) -> bool:
-        seen = inside = inside or path in wanted
+    def walk(node: Node, path: str, inside: bool) -> None:
+        inside = inside or path in wanted
+        if not inside and node.tag not in _INLINE:
+            inside = node.tag == "article" if outside is None else path not in outside
         for part in node.parts:
             if isinstance(part, str):
                 if inside:
@@ -199,15 +233,11 @@ def main_text(page: str, paths: list[str]) -> str:
             elif not _aside(part.label, inside):
                 if part.tag not in _INLINE:
                     blocks.append([])
-                seen |= walk(part, f"{path}/{part.label}", inside)
+                walk(part, f"{path}/{part.label}", inside)
                 if part.tag not in _INLINE:
                     blocks.append([])
-        return seen
 
-    tree, wanted = parse(page), set(paths)
-    if not walk(tree, "", False):
-        wanted = set(article_paths(wrapper_of(tree)))
-        walk(tree, "", False)
+    walk(tree, "", False)
     return " ".join(text for block in blocks if (text := " ".join("".join(block).split())))
 
 
@@ -216,7 +246,8 @@ def extract(spark: SparkSession, pages: DataFrame, id_col: str = "page_id", url_
 
     Null and empty pages have an empty text.  Pages without a host share one
     wrapper.  A wrapper comes from at most SAMPLE_PAGES pages of its host, picked
-    by a hash of id and page; every page is read with the wrapper of its host.
+    by a hash of id and page; every page is read with the wrapper of its host,
+    and parts that none of those pages has count as parts of the article.
     """
     host = F.coalesce(F.lower(F.regexp_extract(F.col(url_col).cast("string"), r"^[A-Za-z][\w+.-]*://(?:[^/?#@]*@)?([^/:?#]+)", 1)), F.lit(""))
     rows = pages.select(F.col(id_col).alias("id"), F.col(url_col).alias("url"), host.alias("host"),
@@ -228,14 +259,14 @@ def extract(spark: SparkSession, pages: DataFrame, id_col: str = "page_id", url_
 
     def learn(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found = sorted((row["luck"], row["page"]) for batch in batches for row in batch.to_pylist())
-        paths = infer([page for _, page in found[:SAMPLE_PAGES]])
-        yield pa.record_batch([pa.array([key[0].as_py()]), pa.array([json.dumps(paths)])], names=["known", "paths"])
+        place = infer([page for _, page in found[:SAMPLE_PAGES]])
+        yield pa.record_batch([pa.array([key[0].as_py()]), pa.array([json.dumps(place)])], names=["known", "paths"])
 
     wrappers = stage(spark, picked.groupBy("host").applyInArrow(learn, "known string, paths string"), "wrappers")
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches, "page"):
-            texts = [main_text(page, json.loads(paths or "[]")) for page, paths in zip(batch.column(2).to_pylist(), batch.column(3).to_pylist())]
+            texts = [main_text(page, Place(*json.loads(paths or "[[], []]"))) for page, paths in zip(batch.column(2).to_pylist(), batch.column(3).to_pylist())]
             yield pa.record_batch([batch.column(0), batch.column(1), pa.array(texts, pa.string()),
                                    pa.array([len(x) for x in texts], pa.int64())], names=["id", "url", "text", "n_chars"])
 
