@@ -89,24 +89,41 @@ def _headers(lines: bytes) -> dict[str, str]:
     return {name.strip().lower(): value.strip() for name, value in pairs}
 
 
-def _starts_record(piece: bytes) -> bool:
-    """Whether a gzip member that decodes to a WARC header or to a record's end starts with this piece."""
+def _starts_record(piece: bytes) -> bool | None:
+    """Whether a gzip member that decodes to a WARC header or to a record's end starts with this piece; None if it is too short to tell."""
+    unpack = zlib.decompressobj(31)
     try:
-        start = zlib.decompressobj(31).decompress(piece, 5)
+        start = unpack.decompress(piece, 5)
     except zlib.error:
         return False
-    return start in (b"WARC/", b"\r\n\r\n")
-
-
-def _parse(member: bytes) -> dict | None:
-    """The record in a gzip member; None for a record's end, ValueError if the member is not whole."""
-    unpack = zlib.decompressobj(31)
-    try:
-        data = unpack.decompress(member)
-    except zlib.error as error:
-        raise ValueError("broken gzip member") from error
-    if not unpack.eof:
-        raise ValueError("cut gzip member")
+    if start == b"WARC/" or start == b"\r\n\r\n" and unpack.eof:
+        return True
+    return None if not unpack.eof and (b"WARC/".startswith(start) or b"\r\n\r\n".startswith(start)) else False
+
+
+def _parse(data: bytes) -> list[dict]:
+    """The records in gzip members that follow each other; ValueError if the first member is not whole."""
+    found, rest = [], data
+    while rest.startswith(GZIP):
+        unpack = zlib.decompressobj(31)
+        try:
+            content = unpack.decompress(rest)
+        except zlib.error as error:
+            if rest is data:
+                raise ValueError("broken gzip member") from error
+            break
+        if not unpack.eof:
+            if rest is data:
+                raise ValueError("cut gzip member")
+            break
+        if record := _record_in(content):
+            found.append(record)
+        rest = unpack.unused_data
+    return found
+
+
+def _record_in(data: bytes) -> dict | None:
+    """The record that a member holds; None for a record's end."""
     if not data.startswith(b"WARC/"):
         return None
     head, _, block = data.partition(b"\r\n\r\n")
@@ -132,31 +149,42 @@ def _members(pieces: Iterator[tuple[str, int, bytes]]) -> Iterator[dict]:
     """Records of the pieces between signatures, in file order.
 
     A signature can also occur by chance within compressed data, so pieces
-    that start no record belong to the one before.  What a split's edge cuts
-    apart comes out as numbered pieces instead.
+    that start no record belong to the one before.  A piece too short to tell
+    waits for the next ones.  What a split's edge cuts apart comes out as
+    numbered pieces instead.
     """
-    def close(place, held, opened):
+    place, held, opened, waiting = None, [], False, []
+
+    def close(rest: list[bytes]) -> Iterator[dict]:
+        cut = held
         if opened:
             try:
-                if record := _parse(GZIP + GZIP.join(held)):
-                    yield record
-                return
+                yield from _parse(GZIP + GZIP.join(held))
+                cut = []
             except ValueError:
                 pass
-        for part, piece in enumerate(held):
-            yield {"file": place[0], "split": place[1], "part": part + (1 << 40 if opened else 0), "piece": piece}
+        for part, piece in enumerate(cut + rest):
+            late = opened or part >= len(cut)
+            yield {"file": place[0], "split": place[1], "part": part + (1 << 40 if late else 0), "piece": piece}
 
-    place, held, opened = None, [], False
     for file, split, piece in pieces:
-        starts = _starts_record(GZIP + piece)
-        if held and (starts or (file, split) != place):
-            yield from close(place, held, opened)
-            held = []
-        if not held:
-            place, opened = (file, split), starts
-        held.append(piece)
-    if held:
-        yield from close(place, held, opened)
+        if (file, split) != place:
+            if place:
+                yield from close(waiting)
+            place, held, opened, waiting = (file, split), [], False, []
+        waiting.append(piece)
+        while waiting:
+            starts = _starts_record(GZIP + waiting[0])
+            if starts is None and len(waiting) > 1:
+                starts = _starts_record(GZIP + GZIP.join(waiting))
+            if starts is None:
+                break
+            if starts:
+                yield from close([])
+                held, opened = [], True
+            held.append(waiting.pop(0))
+    if place:
+        yield from close(waiting)
 
 
 def read_archives(spark: SparkSession, folder: str, with_payload: bool = True) -> DataFrame:

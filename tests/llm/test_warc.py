@@ -57,6 +57,26 @@ def test_splits_and_chance_signatures(spark, tmp_path):
         spark.conf.set("spark.sql.files.maxPartitionBytes", before)
 
 
+def test_signatures_before_the_first_decoded_byte(spark, tmp_path):
+    """The made-up members have the signature in an extra field of their gzip header, up to three times."""
+    data = b""
+    for number in range(60):
+        record = b"WARC/1.0\r\nWARC-Type: response\r\nWARC-Record-ID: <urn:page:%d>\r\nContent-Length: 23\r\n\r\nHTTP/1.1 200 OK\r\n\r\nbody" % number
+        extra = b"\x1f\x8b\x08ab" * (number % 4)
+        plain = gzip.compress(record, mtime=0)
+        data += plain[:3] + b"\x04" + plain[4:10] + len(extra).to_bytes(2, "little") + extra + plain[10:] + gzip.compress(b"\r\n\r\n", mtime=0)
+    (tmp_path / "one.warc").write_bytes(data)
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    try:
+        for size in (211, 1009, 10**8):
+            spark.conf.set("spark.sql.files.maxPartitionBytes", str(size))
+            rows = read_archives(spark, str(tmp_path / "one.warc")).collect()
+            assert sorted(x.record_id for x in rows) == sorted(f"urn:page:{number}" for number in range(60))
+            assert {bytes(x.payload) for x in rows} == {b"body"}
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+
+
 def test_empty_table(spark, tmp_path):
     write_archives(spark, spark.createDataFrame([], COLUMNS), str(tmp_path / "w"))
     assert read_archives(spark, str(tmp_path / "w")).count() == 0
