@@ -7,6 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from marginlab.sources.sinks import stage
+
 SYMBOLS = "#*$%&|<>"
 WINDOW_WORDS = 8
 #: Common words that a language's reference has, and the most languages with a reference of their own.
@@ -73,19 +75,29 @@ def measure(docs: DataFrame, text_col: str = "text", lang_col: str = "lang") ->
     return rows.withColumn("base_failed", failed).withColumn("classes", F.array(*_class_counts(F.col("text"), F.col("word_chars"))))
 
 
+def _reference(lang: Column, known: DataFrame) -> Column:
+    """The language if it is one of the few in ``known``, else the shared reference."""
+    return F.when(lang.isin([row.lang for row in known.select("lang").collect()]), lang).otherwise(_OTHERS)
+
+
 def language_references(docs: DataFrame, text_col: str = "text", lang_col: str = "lang") -> DataFrame:
     """Per language the shares of character classes and of its COMMON_WORDS most frequent words, over all documents.
 
-    Languages beyond the MAX_LANGUAGES with most words, and rows without one,
-    share the reference ``*``, so the result is small enough to broadcast.
+    Languages beyond the MAX_LANGUAGES - 1 with most text, and rows without one,
+    share the reference ``*``, so the result is small enough to broadcast.  It is stored, as it is read more than once.
     """
     text = F.coalesce(F.col(text_col).cast("string"), F.lit(""))
     rows = docs.select(text.alias("text"), F.coalesce(F.col(lang_col).cast("string"), F.lit(_OTHERS)).alias("lang"))
     chars = F.length(F.regexp_replace("text", _SPACES, ""))
     sums = rows.select("lang", F.array(*_class_counts(F.col("text"), chars)).alias("n")).groupBy("lang").agg(
         F.array(*(F.sum(F.col("n")[k]) for k in range(5))).alias("n"))
+    sums = stage(docs.sparkSession, sums, "languages")
     total = F.aggregate("n", F.lit(0).cast("long"), lambda a, b: a + b)
-    classes = sums.where(total > 0).select("lang", F.transform("n", lambda x: x / total).alias("class_shares"), total.alias("chars"))
+    large = sums.where((F.col("lang") != _OTHERS) & (total > 0)).orderBy(total.desc(), "lang").limit(MAX_LANGUAGES - 1)
+    own = _reference(F.col("lang"), large)
+    sums = sums.select(own.alias("lang"), "n").groupBy("lang").agg(F.array(*(F.sum(F.col("n")[k]) for k in range(5))).alias("n"))
+    rows = rows.withColumn("lang", own)
+    classes = sums.where(total > 0).select("lang", F.transform("n", lambda x: x / total).alias("class_shares"))
     counts = rows.select("lang", F.explode(_words(F.col("text"))).alias("word")).groupBy("lang", "word").count()
     sizes = counts.groupBy("lang").agg(F.sum("count").alias("all"))
     order = Window.partitionBy("lang").orderBy(F.desc("count"), "word")
@@ -93,7 +105,7 @@ def language_references(docs: DataFrame, text_col: str = "text", lang_col: str =
     top = top.groupBy("lang").agg(F.sort_array(F.collect_list(F.struct("place", "word", "count"))).alias("top")).join(sizes, "lang")
     common = top.select("lang", F.col("top.word").alias("common"),
                         F.transform("top.count", lambda x: x / F.col("all")).alias("common_shares"))
-    return classes.join(common, "lang").orderBy(F.col("lang") != _OTHERS, F.desc("chars")).limit(MAX_LANGUAGES).drop("chars")
+    return stage(docs.sparkSession, classes.join(common, "lang"), "references")
 
 
 def quality_verdicts(docs: DataFrame, references: DataFrame, text_col: str = "text", lang_col: str = "lang") -> DataFrame:
@@ -106,7 +118,7 @@ def quality_verdicts(docs: DataFrame, references: DataFrame, text_col: str = "te
     """
     measured = measure(docs, text_col, lang_col)
     known = F.broadcast(references.select(F.col("lang").alias("reference"), "class_shares", "common", "common_shares"))
-    wanted = F.coalesce("lang", F.lit(_OTHERS))
+    wanted = _reference(F.col("lang"), references)
     joined = measured.join(known, wanted == F.col("reference"), "left")
     all_chars = F.greatest(F.length("text"), F.lit(1))
     found = F.transform("common", lambda word: (F.col("n_words") - F.size(F.array_remove("words", word))) / F.greatest("n_words", F.lit(1)))
