@@ -4,9 +4,10 @@ A file holds the ids of its documents back to back as little-endian unsigned
 integers, so a trainer can map it into memory, and after them a footer that
 tells where each document lies:
 
-    ids | bits, ranks, fingerprints, offsets, lengths (npy arrays) | footer size, id width, MAGIC | end id
+    ids | sizes, bits, ranks, fingerprints, offsets, lengths, others (npy arrays) | footer size, id width, MAGIC | end id
 
-Files are in ascending key order, within and between them.
+``others`` lists documents that the index cannot: those without a key, and all but the first of a repeated key.
+Files are in ascending key order, within and between them, documents without a key first.
 """
 
 from __future__ import annotations
@@ -18,6 +19,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -82,13 +84,17 @@ class TokenFile:
         tail = content.rindex(MAGIC) + len(MAGIC) - _TAIL.size
         size, width, _ = _TAIL.unpack_from(content, tail)
         footer = io.BytesIO(content[tail - size: tail])
-        sizes, bits, ranks, self.fingerprints, self.offsets, self.lengths = (np.load(footer) for _ in range(6))
+        sizes, bits, ranks, self.fingerprints, self.offsets, self.lengths, self.others = (np.load(footer) for _ in range(7))
         self.hash = PerfectHash(sizes, bits, ranks)
         self.ids = np.frombuffer(content, f"<u{width}", (tail - size) // width)
 
-    def keys(self) -> np.ndarray:
-        """All keys, in the order of their documents."""
-        return (self.fingerprints * _UNSCRAMBLE).view(np.int64)[np.argsort(self.offsets)]
+    def documents(self) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+        """Key, offset and length of every document, in order; those without a key have a null."""
+        keys = np.concatenate([(self.fingerprints * _UNSCRAMBLE).view(np.int64), self.others["key"]])
+        missing = np.concatenate([np.zeros(len(self.offsets), bool), self.others["missing"]])
+        offsets, lengths = (np.concatenate([own, self.others[name]]) for own, name in ((self.offsets, "offset"), (self.lengths, "length")))
+        order = np.argsort(offsets)
+        return pa.array(keys[order], mask=missing[order]), offsets[order], lengths[order]
 
     def find(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Offset and length of each key's ids; both are -1 where the fingerprint is not the key's."""
@@ -101,28 +107,38 @@ class TokenFile:
 
 
 def footer(keys: np.ndarray, lengths: np.ndarray, width: int) -> bytes:
-    """Index of documents stored in this order, the last of which have ``keys``; of repeated keys the first counts."""
-    offsets = (np.cumsum(lengths) - lengths)[len(lengths) - len(keys):]
-    lengths = lengths[len(lengths) - len(keys):]
+    """Index of documents stored in this order, the last of which have ``keys``; of repeated keys it finds the first."""
+    offsets, nulls = np.cumsum(lengths) - lengths, len(lengths) - len(keys)
     keys, first = np.unique(keys, return_index=True)
-    keys = keys.view(np.uint64)
+    listed = np.zeros(len(lengths), bool)
+    listed[nulls + first] = True
+    others = np.zeros(np.count_nonzero(~listed), [("key", "<i8"), ("missing", "?"), ("offset", "<i8"), ("length", "<i8")])
+    place = np.flatnonzero(~listed)
+    others["missing"], others["offset"], others["length"] = place < nulls, offsets[place], lengths[place]
+    others["key"][place >= nulls] = keys[np.searchsorted(nulls + first, place[place >= nulls]) - 1] if len(keys) else 0
+    offsets, lengths, keys = offsets[nulls:], lengths[nulls:], keys.view(np.uint64)
     index = PerfectHash.build(keys)
     order = np.argsort(index(keys))
     out = io.BytesIO()
-    for part in (index.sizes, index.bits, index.ranks, (keys * _SCRAMBLE)[order], offsets[first][order], lengths[first][order]):
+    for part in (index.sizes, index.bits, index.ranks, (keys * _SCRAMBLE)[order], offsets[first][order], lengths[first][order], others):
         np.save(out, part)
     return out.getvalue() + _TAIL.pack(out.tell(), width, MAGIC)
 
 
 class ChunkTokenizer:
-    """Encodes texts with a byte-level BPE tokenizer, which sees every distinct chunk of a batch once."""
+    """Encodes texts with a byte-level BPE tokenizer, which sees every distinct chunk once; it remembers about ``most`` chunks."""
 
-    def __init__(self, definition: str):
+    def __init__(self, definition: str, most: int = 1 << 20):
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.encode_special_tokens = True
         vocabulary = self.tokenizer.get_vocab()
         self.sizes = np.zeros(max(vocabulary.values()) + 1, np.int64)
         self.sizes[list(vocabulary.values())] = [len(token) for token in vocabulary]  # one character stands for one byte
+        self.most = most
+        self._forget()
+
+    def _forget(self) -> None:
+        self.known, self.ids, self.begins = pa.array([], pa.string()), np.zeros(0, np.int32), np.zeros(1, np.int64)
 
     def _encode(self, texts: list[str]) -> Iterator[list[int]]:
         for low in range(0, len(texts), 50):
@@ -132,23 +148,33 @@ class ChunkTokenizer:
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts of a column without nulls, and where each text's ids begin."""
         codes, first, chunks, spaced = distinct_chunks(texts)
-        begins = column_bytes(chunks)[1]
+        if len(self.known) > self.most:
+            self._forget()
+        place = pc.fill_null(pc.index_in(chunks, self.known), -1).to_numpy().astype(np.int64)
+        new = np.flatnonzero(place < 0)
+        place[new] = len(self.known) + np.arange(len(new))
+        self._learn(chunks.take(pa.array(new)), np.count_nonzero(new < spaced))
+        out, starts = spread(place[codes], self.begins, self.ids)
+        return out, starts[first]
+
+    def _learn(self, chunks: pa.Array, spaced: int) -> None:
         values = chunks.to_pylist()
         # Chunks that start with a space can follow each other in one text; openings of texts cannot.
         joined = ["".join(values[low: min(low + 100, spaced)]) for low in range(0, spaced, 100)]
-        ids = np.concatenate([np.zeros(0, np.int64), *(np.array(x, np.int64) for x in self._encode(joined + values[spaced:]))])
+        ids = np.concatenate([np.zeros(0, np.int32), *(np.array(x, np.int32) for x in self._encode(joined + values[spaced:]))])
         ends = np.concatenate([[0], np.cumsum(self.sizes[ids])])
-        out, starts = spread(codes, np.searchsorted(ends, begins), ids)
-        return out, starts[first]
+        begins = np.searchsorted(ends, column_bytes(chunks)[1][1:])
+        self.known = pa.concat_arrays([self.known, chunks])
+        self.begins, self.ids = np.concatenate([self.begins, len(self.ids) + begins]), np.concatenate([self.ids, ids])
 
 
 def write_token_files(spark: SparkSession, docs: DataFrame, folder: str, tokenizer_path: str, end_id: int,
-                      key_col: str = "doc_id", text_col: str = "text", file_text_bytes: int = 64 << 20) -> None:
+                      key_col: str = "doc_id", text_col: str = "text", file_text_bytes: int = 64 << 20, slice_bytes: int = 4 << 20) -> None:
     """Encode every text, append ``end_id`` and store the ids in new files below ``folder``, ordered by key.
 
     ``tokenizer_path`` is a definition of a byte-level BPE tokenizer on the
-    driver.  Null texts are empty.  Rows without a key are stored, but the index
-    does not list them.  Spark's text writer commits the files: it ends every
+    driver.  Null texts are empty.  Keyed access finds no row without a key and
+    the first of rows with the same key.  Spark's text writer commits the files: it ends every
     row with a separator, which here is the end id.
     """
     with open(tokenizer_path) as file:
@@ -160,7 +186,7 @@ def write_token_files(spark: SparkSession, docs: DataFrame, folder: str, tokeniz
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer, keys, lengths = None, [], []
-        for batch in text_slices(batches, "text", 16 << 20):
+        for batch in text_slices(batches, "text", slice_bytes):
             tokenizer = tokenizer or ChunkTokenizer(definition.value)
             ids, first = tokenizer.encode(batch.column(1))
             keys.append(batch.column(0)), lengths.append(np.diff(first) + 1)
@@ -185,13 +211,15 @@ def read_token_files(spark: SparkSession, folder: str, keys: list[int] | None =
         for batch in batches:
             for path, content in zip(batch.column(0).to_pylist(), batch.column(1)):
                 stored = TokenFile(content.as_buffer().to_pybytes())
-                wanted = stored.keys() if keys is None else np.array(keys, np.int64)
-                for low in range(0, len(wanted), 2000):
-                    own = wanted[low: low + 2000]
-                    offsets, lengths = stored.find(own)
-                    own, offsets, lengths = (x[offsets >= 0] for x in (own, offsets, lengths))
+                if keys is None:
+                    known, places, sizes = stored.documents()
+                else:
+                    places, sizes = stored.find(np.array(keys, np.int64))
+                    known, places, sizes = pa.array(np.array(keys, np.int64)[places >= 0]), places[places >= 0], sizes[places >= 0]
+                for low in range(0, len(known), 2000):
+                    own, offsets, lengths = (x[low: low + 2000] for x in (known, places, sizes))
                     ids = [stored.ids[a: a + n].astype(dtype).tobytes() for a, n in zip(offsets.tolist(), lengths.tolist())]
-                    yield pa.record_batch([pa.array([path] * len(own), pa.string()), pa.array(own), pa.array(offsets),
+                    yield pa.record_batch([pa.array([path] * len(own), pa.string()), own, pa.array(offsets),
                                            pa.array(lengths), pa.array(ids, pa.binary())],
                                           names=["file", "key", "place", "n_tokens", "ids"])
 
@@ -207,7 +235,9 @@ def token_spans(spark: SparkSession, source: str, tokenizer_dir: str | None = No
     found = read_token_files(spark, folder).select("file", "key", "place", "n_tokens", F.crc32("ids").alias("ids_crc32"))
     spans = stage(spark, found, "spans")
     files = spans.groupBy("file").agg(F.sum("n_tokens").alias("size"))
-    before = Window.orderBy("file").rowsBetween(Window.unboundedPreceding, -1)
+    # Names of a large folder's files do not sort by their numbers, which have at least five digits.
+    number = F.regexp_extract("file", r"part-(\d+)-[^/]*$", 1).cast("long")
+    before = Window.orderBy(number).rowsBetween(Window.unboundedPreceding, -1)
     files = files.select(F.col("file").alias("of"), F.coalesce(F.sum("size").over(before), F.lit(0)).alias("base"))
     return spans.join(files, F.col("file") == F.col("of")).select(
         F.col("key").alias("doc_id"), (F.col("base") + F.col("place")).alias("start"), "n_tokens", "ids_crc32")

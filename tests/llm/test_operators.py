@@ -2,6 +2,7 @@
 
 import os
 import re
+import zlib
 
 import numpy as np
 import pyarrow as pa
@@ -83,11 +84,31 @@ def test_token_files_round_trip_and_lookup(spark, docs, tmp_path):
     folder = str(tmp_path / "ids")
     token_store.write_token_files(spark, docs, folder, path, end_id=2)
     library = Tokenizer.from_file(path)
-    found = {row.key: np.frombuffer(row.ids, "<u4").tolist() for row in token_store.read_token_files(spark, folder).collect()}
-    assert found == {i: library.encode(text or "", add_special_tokens=False).ids + [2] for i, text in enumerate(TEXTS)}
+    found = sorted((row.key, np.frombuffer(row.ids, "<u4").tolist()) for row in token_store.read_token_files(spark, folder).collect())
+    expected = [(i, library.encode(text or "", add_special_tokens=False).ids + [2]) for i, text in enumerate(TEXTS)]
+    assert found == sorted([*expected, expected[5]])
     assert [row.key for row in token_store.read_token_files(spark, folder, keys=[7, 999]).collect()] == [7]
 
 
+def test_token_spans_count_every_document_before(spark, tmp_path):
+    """In key order, over several files, with missing and repeated keys."""
+    rows = [(i * 7 % 50, f"text {i} " * (i % 9)) for i in range(50)] + [(None, "first of all"), (None, ""), (3, "again"), (3, "and again")]
+    spark.createDataFrame(rows, "doc_id long, text string").repartition(3).write.parquet(str(tmp_path / "documents.parquet"))
+    library = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    left = {}
+    for key, text in rows:
+        ids = np.array(library.encode(text, add_special_tokens=False).ids + [2], "<u4")
+        left.setdefault(key, []).append((len(ids), zlib.crc32(ids.tobytes())))
+    at = 0
+    for row in token_store.token_spans(spark, str(tmp_path)).orderBy("start").collect():
+        assert row.start == at and (row.doc_id is None or None not in left)
+        left[row.doc_id].remove((row.n_tokens, row.ids_crc32))
+        at += row.n_tokens
+        left = {key: x for key, x in left.items() if x}
+        assert row.doc_id is None or not any(key is None or key < row.doc_id for key in left)
+    assert not left
+
+
 def test_perfect_hash_is_minimal():
     keys = np.random.default_rng(2).integers(0, 1 << 63, 5000, dtype=np.uint64)
     assert sorted(token_store.PerfectHash.build(np.unique(keys))(np.unique(keys))) == list(range(len(np.unique(keys))))
