@@ -80,8 +80,9 @@ class PerfectHash:
 class TokenFile:
     """One file's content: ids by key, each found with a constant number of steps."""
 
-    def __init__(self, content: bytes):
-        tail = content.rindex(MAGIC) + len(MAGIC) - _TAIL.size
+    def __init__(self, content: bytes | pa.Buffer):
+        content = memoryview(content)
+        tail = len(content) - 64 + bytes(content[-64:]).rindex(MAGIC) + len(MAGIC) - _TAIL.size  # an end id follows
         size, width, _ = _TAIL.unpack_from(content, tail)
         footer = io.BytesIO(content[tail - size: tail])
         sizes, bits, ranks, self.fingerprints, self.offsets, self.lengths, self.others = (np.load(footer) for _ in range(7))
@@ -128,7 +129,7 @@ def footer(keys: np.ndarray, lengths: np.ndarray, width: int) -> bytes:
 class ChunkTokenizer:
     """Encodes texts with a byte-level BPE tokenizer, which sees every distinct chunk once; it remembers about ``most`` chunks."""
 
-    def __init__(self, definition: str, most: int = 1 << 20):
+    def __init__(self, definition: str, most: int = 1 << 19):
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.encode_special_tokens = True
         vocabulary = self.tokenizer.get_vocab()
@@ -169,7 +170,7 @@ class ChunkTokenizer:
 
 
 def write_token_files(spark: SparkSession, docs: DataFrame, folder: str, tokenizer_path: str, end_id: int,
-                      key_col: str = "doc_id", text_col: str = "text", file_text_bytes: int = 64 << 20, slice_bytes: int = 4 << 20) -> None:
+                      key_col: str = "doc_id", text_col: str = "text", file_text_bytes: int = 32 << 20, slice_bytes: int = 4 << 20) -> None:
     """Encode every text, append ``end_id`` and store the ids in new files below ``folder``, ordered by key.
 
     ``tokenizer_path`` is a definition of a byte-level BPE tokenizer on the
@@ -210,7 +211,7 @@ def read_token_files(spark: SparkSession, folder: str, keys: list[int] | None =
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for path, content in zip(batch.column(0).to_pylist(), batch.column(1)):
-                stored = TokenFile(content.as_buffer().to_pybytes())
+                stored = TokenFile(content.as_buffer())
                 if keys is None:
                     known, places, sizes = stored.documents()
                 else:
