@@ -2,9 +2,10 @@
 
 A pool row carries its scope keys, a ``label`` (what it is reported under
 when it cannot be placed) and an ``amount``.  Tiers say, per pool, which
-receivers share it and by which weight.  Whatever reaches no receiver, or a
-receiver without sales lines, comes back as unallocated, so for every label
-placed + unallocated equals the pool.
+receivers share it.  A pool becomes a rate per unit of the receivers' weight, so
+every receiver stays one row, whatever the number of pools it takes part in, and
+sales lines meet it once.  Whatever reaches no receiver, or a receiver without
+sales lines, comes back as unallocated, so placed + unallocated equals the pools.
 """
 
 from __future__ import annotations
@@ -20,25 +21,27 @@ from marginlab.operators.shares import join_on_scope
 CP_KEYS = ["fisc_per", "customer", "material"]
 
 
-def spread_tiers(pools: DataFrame, receivers: DataFrame, tiers) -> tuple[DataFrame, DataFrame]:
-    """Spread pools over receivers tier by tier.
+def spread_tiers(pools: DataFrame, receivers: DataFrame, tiers, weight: str = "mktg_uc") -> tuple[DataFrame, DataFrame]:
+    """Spread pools over receivers in proportion to ``weight``, tier by tier.
 
-    ``tiers`` is a list of (condition on the pool row, scope keys, weight
-    column); the first tier whose condition holds takes the pool.  Returns
-    (customer-product amounts with label, missed pools with label and amount).
+    ``tiers`` is a list of (condition on the pool row, scope keys); the first
+    tier whose condition holds takes the pool, and all receivers with the
+    pool's scope keys share it.  Returns (receivers with ``amount``, missed
+    pools with fisc_per, label and amount); a pool is missed if its receivers
+    are absent or weigh 0.
     """
-    placed, missed = [], []
+    out, missed = receivers.withColumn("amount", F.lit(0.0)), []
     taken = F.lit(False)
-    for cond, scope, weight in tiers:
-        mine = pools.where(cond & ~taken)
+    for number, (cond, scope) in enumerate(tiers):
+        mine = pools.where(cond & ~taken).select(*scope, "label", dbl("amount").alias("_pool"))
         taken = taken | cond
-        recv = receivers.select(*scope, *[k for k in CP_KEYS if k not in scope], F.col(weight).alias("_w"))
-        got = join_on_scope(recv, mine.select(*scope, "label", "amount"), scope, how="inner")
-        got = got.withColumn("amount", F.coalesce(dbl("amount") * F.col("_w"), F.lit(0.0)))
-        placed.append(got.select(*CP_KEYS, "label", "amount"))
-        reached = recv.where(F.col("_w").isNotNull() & (F.col("_w") != 0.0)).select(*scope).distinct()
-        missed.append(anti_join_null_safe(mine, reached, scope).select("fisc_per", "label", dbl("amount").alias("amount")))
-    return reduce(DataFrame.unionByName, placed), reduce(DataFrame.unionByName, missed)
+        totals = receivers.groupBy(*scope).agg(dbl(F.sum(weight)).alias("_weight"))
+        met = mine.join(totals, scope, "left").withColumn("_reached", F.coalesce(F.col("_weight") != 0.0, F.lit(False)))
+        missed.append(met.where(~F.col("_reached")).select("fisc_per", "label", F.col("_pool").alias("amount")))
+        rates = met.where("_reached").groupBy(*scope).agg((F.sum("_pool") / F.max("_weight")).alias(f"_rate{number}"))
+        out = out.join(rates, scope, "left").withColumn(
+            "amount", F.col("amount") + F.coalesce(F.col(f"_rate{number}") * dbl(weight), F.lit(0.0))).drop(f"_rate{number}")
+    return out, reduce(DataFrame.unionByName, missed)
 
 
 def anti_join_null_safe(df: DataFrame, keys: DataFrame, scope) -> DataFrame:
@@ -50,18 +53,16 @@ def anti_join_null_safe(df: DataFrame, keys: DataFrame, scope) -> DataFrame:
     return df.join(right, cond, "left_anti")
 
 
-def to_lines(cp_amounts: DataFrame, lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+def to_lines(received: DataFrame, lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Customer-product amounts onto sales lines by ``line_mix``.
 
-    ``cp_amounts`` is first summed per (customer-product, label) so each line
-    meets one row per label.  Returns (line rows: record_id, fisc_per,
-    label, amount; unplaced amounts per fisc_per and label).
+    Returns (all lines with ``amount``, 0 where nothing was received; received
+    rows without a line).
     """
-    cp = cp_amounts.groupBy(*CP_KEYS, "label").agg(F.sum("amount").alias("amount"))
-    placed = join_on_scope(lines.select("record_id", *CP_KEYS, "line_mix"), cp, CP_KEYS, how="inner")
-    placed = placed.select("record_id", "fisc_per", "label", (F.col("amount") * F.col("line_mix")).alias("amount"))
-    has_line = lines.select(*CP_KEYS).distinct()
-    missed = anti_join_null_safe(cp, has_line, CP_KEYS).select("fisc_per", "label", "amount")
+    amounts = received.select(*CP_KEYS, "amount")
+    placed = join_on_scope(lines, amounts, CP_KEYS, how="left").withColumn(
+        "amount", F.coalesce(F.col("amount") * F.col("line_mix"), F.lit(0.0)))
+    missed = anti_join_null_safe(received.where("amount != 0"), lines.select(*CP_KEYS).distinct(), CP_KEYS)
     return placed, missed
 
 

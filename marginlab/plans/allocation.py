@@ -13,14 +13,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marginlab.config import DEFAULT_CONFIG, PnlConfig
-from marginlab.functions.columns import dbl
+from marginlab.functions.columns import dbl, sum_when
 from marginlab.operators.cascade import CP_KEYS, label_is_assigned, spread_tiers, to_lines
 from marginlab.operators.shares import join_on_scope
+from marginlab.plans.coverage import ledger_takers
 from marginlab.plans.feeds import FEED_CTE, _neg_kind_sql, discounts_off_invoice_frame, feed_lines, mix_budget_frame
-from marginlab.plans.ledger import AMOUNT, code_map_of, gl_balances_frame, merged_balances, with_account_map
+from marginlab.plans.ledger import AMOUNT, code_map_of, merged_balances, with_account_map
 from marginlab.plans.mixes import HIERARCHY, outlet_hierarchy, vol_mix_salesgrp_frame
 from marginlab.plans.sales import SALES_LINES_CTE, line_mix_frame, sales_line_base
-from marginlab.sources.tables import Tables, derived, tables
+from marginlab.sources.tables import Tables, derived, in_range, tables
 
 
 @derived
@@ -99,31 +100,30 @@ def marketing_pools(src: Tables, start=None, end=None, cfg: PnlConfig = DEFAULT_
 
 def bus_type_cascade(src: Tables, pools: DataFrame, out: str, start=None, end=None,
                      cfg: PnlConfig = DEFAULT_CONFIG) -> DataFrame:
-    """Spread (period, business type) pools: assigned by business-type share, 'xx' by period share."""
-    receivers = vol_mix_salesgrp_frame(src, start, end, cfg)
+    """Spread (period, business type) pools over their business type, 'xx' pools over the whole period."""
     pool_rows = pools.select("fisc_per", "bus_type_ext", F.col("bus_type_ext").alias("label"),
                              F.col("pool").alias("amount"))
-    assigned = label_is_assigned("bus_type_ext", cfg.not_assigned)
-    cp, missed_pools = spread_tiers(pool_rows, receivers, [
-        (assigned, ["fisc_per", "bus_type_ext"], "mktg_share_bus_type"),
-        (~assigned, ["fisc_per"], "mktg_share_period"),
+    cp, missed_pools = spread_tiers(pool_rows, sales_receivers(src, start, end, cfg), [
+        (label_is_assigned("bus_type_ext", cfg.not_assigned), ["fisc_per", "bus_type_ext"]),
+        (F.lit(True), ["fisc_per"]),
     ])
-    lines = line_mixes(src, start, end)
-    placed, missed_cp = to_lines(cp, lines)
-    per_line = placed.groupBy("record_id", "fisc_per").agg(F.sum("amount").alias(out))
+    placed, missed_cp = to_lines(cp, line_mixes(src, start, end).select("record_id", *CP_KEYS, "line_mix"))
     hierarchy = outlet_hierarchy(src).select("customer", "bus_type_ext")
-    all_lines = lines.select("record_id", "fisc_per", "customer").join(hierarchy, "customer", "left").withColumn(
-        "bus_type_ext", F.coalesce("bus_type_ext", F.lit(cfg.not_assigned)))
-    line_rows = all_lines.join(per_line, ["record_id", "fisc_per"], "left").select(
-        "record_id", "fisc_per", "bus_type_ext", F.coalesce(out, F.lit(0.0)).alias(out),
+    line_rows = placed.join(hierarchy, "customer", "left").select(
+        "record_id", "fisc_per", F.coalesce("bus_type_ext", F.lit(cfg.not_assigned)).alias("bus_type_ext"), F.col("amount").alias(out),
         F.lit(0.0).alias("unallocated"))
-    unplaced = (missed_pools.unionByName(missed_cp).groupBy("fisc_per", "label")
-                .agg(F.sum("amount").alias("unallocated"))
+    unplaced = (missed_pools.unionByName(missed_cp.select("fisc_per", F.col("bus_type_ext").alias("label"), "amount"))
+                .groupBy("fisc_per", "label").agg(F.sum("amount").alias("unallocated"))
                 .select(F.lit(None).cast("bigint").alias("record_id"), "fisc_per",
                         F.col("label").alias("bus_type_ext"), F.lit(0.0).alias(out), "unallocated"))
     return line_rows.unionByName(unplaced)
 
 
+def sales_receivers(src: Tables, start=None, end=None, cfg: PnlConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Customer-products of the sales hierarchy with their volume, one row each."""
+    return vol_mix_salesgrp_frame(src, start, end, cfg).select(*CP_KEYS, *HIERARCHY, "mktg_uc")
+
+
 @derived
 def allocate_marketing_frame(src: Tables, start=None, end=None, cfg: PnlConfig = DEFAULT_CONFIG) -> DataFrame:
     return bus_type_cascade(src, marketing_pools(src, start, end, cfg), "tme", start, end, cfg)
@@ -134,10 +134,15 @@ def allocate_marketing(spark, source, start=None, end=None) -> DataFrame:
     return allocate_marketing_frame(tables(spark, source, materialize=True), start, end)
 
 
+def phasing_pools(src: Tables, start=None, end=None) -> DataFrame:
+    """Phasing adjustments of marketing expense per period; an entry that repeats counts once."""
+    entries = src.once("phasing_entries").where(in_range("fisc_per", start, end) & F.col("amount").isNotNull())
+    return entries.groupBy("fisc_per").agg(F.sum("amount").cast(AMOUNT).alias("curve"))
+
+
 def curve_pools_by_bus_type(src: Tables, start=None, end=None, cfg: PnlConfig = DEFAULT_CONFIG) -> DataFrame:
-    """The period's curve pool split over business types by their share of the marketing pools."""
-    curve = marketing_pools(src, start, end, cfg, component="curve").groupBy("fisc_per").agg(
-        F.sum("pool").alias("curve"))
+    """The period's phasing adjustments split over business types by their share of the marketing pools."""
+    curve = phasing_pools(src, start, end)
     mkt = marketing_pools(src, start, end, cfg)
     mkt = mkt.join(mkt.groupBy("fisc_per").agg(F.sum("pool").alias("_t")), "fisc_per")
     split = mkt.join(curve, "fisc_per", "inner").select(
@@ -161,13 +166,11 @@ def allocate_marketing_curve(spark, source, start=None, end=None) -> DataFrame:
 
 @derived
 def selling_expense_pools_frame(src: Tables, start=None, end=None, cfg: PnlConfig = DEFAULT_CONFIG) -> DataFrame:
-    rows = component_balances(src, "selling", start, end, cfg)
-    cc = code_map_of(src, "cost_center", ["cdo_tagging", *HIERARCHY], prefix="cc_")
+    rows = ledger_takers(src, start, end, cfg).where("takes_selling")
+    cc = code_map_of(src, "cost_center", HIERARCHY, prefix="cc_")
     pc = code_map_of(src, "profit_center", HIERARCHY, prefix="pc_")
     rows = rows.join(cc, rows.cost_center == cc.code, "left").drop("code")
     rows = rows.join(pc, rows.profit_center == pc.code, "left").drop("code")
-    tagged = (F.col("acc_cdo_tagging") == "yes") | (F.col("cc_cdo_tagging") == "yes")
-    rows = rows.where(~F.coalesce(tagged, F.lit(False)))
     from_cc = F.col("cost_center").isNotNull()
     rows = rows.withColumns({
         h: F.coalesce(F.when(from_cc, F.col(f"cc_{h}")).otherwise(F.col(f"pc_{h}")), F.lit(cfg.not_assigned))
@@ -184,20 +187,12 @@ def selling_expense_pools(spark, source, start=None, end=None) -> DataFrame:
 def allocate_selling_tiers_frame(src: Tables, start=None, end=None, cfg: PnlConfig = DEFAULT_CONFIG) -> DataFrame:
     pools = selling_expense_pools_frame(src, start, end, cfg).withColumn("label", F.concat_ws(
         "|", "bus_type_ext", "trade_grp", "sales_grp")).withColumnRenamed("pool", "amount")
-    receivers = vol_mix_salesgrp_frame(src, start, end, cfg)
-    xx = cfg.not_assigned
-    cp, missed_pools = spread_tiers(pools, receivers, [
-        (label_is_assigned("sales_grp", xx), ["fisc_per", "sales_grp"], "mktg_share_sales_grp"),
-        (label_is_assigned("trade_grp", xx), ["fisc_per", "trade_grp"], "mktg_share_trade_grp"),
-        (label_is_assigned("bus_type_ext", xx), ["fisc_per", "bus_type_ext"], "mktg_share_bus_type"),
-        (F.lit(True), ["fisc_per"], "mktg_share_period"),
-    ])
-    lines = line_mixes(src, start, end)
-    placed, missed_cp = to_lines(cp, lines)
-    per_line = placed.groupBy("record_id", "fisc_per").agg(F.sum("amount").alias("selling"))
-    line_rows = lines.select("record_id", "fisc_per").join(per_line, ["record_id", "fisc_per"], "left").select(
-        "record_id", "fisc_per", F.coalesce("selling", F.lit(0.0)).alias("selling"), F.lit(0.0).alias("unallocated"))
-    unplaced = missed_pools.unionByName(missed_cp).select(
+    tiers = [(label_is_assigned(level, cfg.not_assigned), ["fisc_per", level]) for level in reversed(HIERARCHY)]
+    cp, missed_pools = spread_tiers(pools, sales_receivers(src, start, end, cfg), [*tiers, (F.lit(True), ["fisc_per"])])
+    placed, missed_cp = to_lines(cp, line_mixes(src, start, end).select("record_id", *CP_KEYS, "line_mix"))
+    line_rows = placed.select("record_id", "fisc_per", F.col("amount").alias("selling"), F.lit(0.0).alias("unallocated"))
+    missed_cp = missed_cp.groupBy("fisc_per").agg(F.sum("amount").alias("amount"))
+    unplaced = missed_pools.select("fisc_per", "amount").unionByName(missed_cp).select(
         F.lit(None).cast("bigint").alias("record_id"), "fisc_per", F.lit(0.0).alias("selling"),
         F.col("amount").alias("unallocated"))
     return line_rows.unionByName(unplaced)
@@ -208,46 +203,45 @@ def allocate_selling_tiers(spark, source, start=None, end=None) -> DataFrame:
     return allocate_selling_tiers_frame(tables(spark, source, materialize=True), start, end)
 
 
-SUPPORT_FUNCTIONS = ("TECHNOLOGY", "PEOPLE", "FINANCE", "LEGAL", "CORPORATE AFFAIRS", "GENERAL MANAGEMENT",
-                     "PLANNING", "SPECIAL ADMIN", "OTHER")
+OVERHEAD_POOLS = {"technology": "Technology", "people": "People", "finance": "Finance", "legal": "Legal",
+                  "regulatory_affairs": "Corporate & Regulatory Affairs", "general_management": "General Management",
+                  "strategic_planning": "Strategic Planning", "special_admin": "Special Admin", "other_subs": "Other Subs"}
 
 
 def support_pools(src: Tables, start=None, end=None, cfg: PnlConfig = DEFAULT_CONFIG) -> DataFrame:
-    """Overhead pools: support-services balances per period and corporate function (nine pools)."""
-    bal = gl_balances_frame(src, start, end, cfg).where(
-        F.col("fs_items") == "Support Services (General & Administrative)")
-    function = F.when(F.col("function").isin(*SUPPORT_FUNCTIONS[:-1]), F.col("function")).otherwise(F.lit("OTHER"))
-    return bal.withColumn("pool_name", function).groupBy("fisc_per", "pool_name").agg(
-        F.sum("balance").alias("pool"))
+    """Overhead per period, one column for each of the nine pools, from operating expenses that no other pool takes."""
+    rows = ledger_takers(src, start, end, cfg).where("takes_overhead")
+    return rows.groupBy("fisc_per").agg(*[dbl(sum_when(F.col("overhead_pool") == pool, "balance")).alias(name)
+                                          for name, pool in OVERHEAD_POOLS.items()])
 
 
 @derived
 def allocate_support_services_frame(src: Tables, start=None, end=None, cfg: PnlConfig = DEFAULT_CONFIG) -> DataFrame:
-    """Overhead pools -> sales groups by budget share -> customer-product by actual share -> lines."""
+    """Overhead pools -> sales groups by budget share -> customer-product by actual share -> lines.
+
+    All nine pools take the same way, so the share of a period's overhead is
+    computed once per line and multiplied with the period's pools.
+    """
+    budget = mix_budget_frame(src, start, end, cfg).where("share_period is not null").groupBy("fisc_per", "sales_grp").agg(
+        F.sum("share_period").alias("amount"))
     pools = support_pools(src, start, end, cfg)
-    budget = mix_budget_frame(src, start, end, cfg).select("fisc_per", "sales_grp", "share_period")
-    to_groups = pools.join(budget, "fisc_per", "inner").select(
-        "fisc_per", "sales_grp", F.col("pool_name").alias("label"),
-        F.coalesce(dbl("pool") * F.col("share_period"), F.lit(0.0)).alias("amount"))
-    no_budget = pools.join(budget.where(F.col("share_period").isNotNull()).select("fisc_per").distinct(),
-                           "fisc_per", "left_anti").select("fisc_per", F.col("pool_name").alias("label"),
-                                                           dbl("pool").alias("amount"))
-    receivers = vol_mix_salesgrp_frame(src, start, end, cfg)
-    cp, missed_groups = spread_tiers(to_groups.groupBy("fisc_per", "sales_grp", "label").agg(
-        F.sum("amount").alias("amount")), receivers,
-        # A group not assigned lies under several business types, whose shares would add up to more than the amount.
-        [(~label_is_assigned("sales_grp"), ["fisc_per"], "mktg_share_period"),
-         (F.lit(True), ["fisc_per", "sales_grp"], "mktg_share_sales_grp")])
-    lines = line_mixes(src, start, end)
-    placed, missed_cp = to_lines(cp, lines)
-    line_rows = placed.groupBy("record_id", "fisc_per", "label").agg(F.sum("amount").alias("support_services"))
-    unplaced = (no_budget.unionByName(missed_groups).unionByName(missed_cp).groupBy("fisc_per", "label")
-                .agg(F.sum("amount").alias("unallocated")))
-    return (line_rows.select("record_id", "fisc_per", F.col("label").alias("pool_name"), "support_services",
-                             F.lit(0.0).alias("unallocated"))
-            .unionByName(unplaced.select(F.lit(None).cast("bigint").alias("record_id"), "fisc_per",
-                                         F.col("label").alias("pool_name"), F.lit(0.0).alias("support_services"),
-                                         "unallocated")))
+    # Without a budget, the period's sales groups share by volume alone.
+    no_budget = pools.join(budget.select("fisc_per").distinct(), "fisc_per", "left_anti").select(
+        "fisc_per", F.lit(cfg.not_assigned).alias("sales_grp"), F.lit(1.0).alias("amount"))
+    shares = budget.unionByName(no_budget).withColumn("label", F.col("sales_grp"))
+    cp, missed_groups = spread_tiers(shares, sales_receivers(src, start, end, cfg), [
+        (label_is_assigned("sales_grp", cfg.not_assigned), ["fisc_per", "sales_grp"]), (F.lit(True), ["fisc_per"])])
+    placed, missed_cp = to_lines(cp, line_mixes(src, start, end).select("record_id", *CP_KEYS, "line_mix"))
+    missed = missed_groups.select("fisc_per", "amount").unionByName(missed_cp.select("fisc_per", "amount")).groupBy("fisc_per").agg(
+        F.sum("amount").alias("amount")).withColumn("record_id", F.lit(None).cast("bigint"))
+    rows = placed.select("record_id", "fisc_per", "amount").unionByName(missed)
+    # One row per period.
+    joined = rows.join(F.broadcast(pools), "fisc_per", "left")
+    whole = sum(F.coalesce(F.col(name), F.lit(0.0)) for name in OVERHEAD_POOLS) * F.col("amount")
+    own = F.col("record_id").isNotNull()
+    return joined.select(
+        "record_id", "fisc_per", *[F.when(own, F.coalesce(F.col(name) * F.col("amount"), F.lit(0.0))).otherwise(0.0).alias(name) for name in OVERHEAD_POOLS],
+        F.when(own, whole).otherwise(0.0).alias("support_services"), F.when(own, 0.0).otherwise(whole).alias("unallocated"))
 
 
 def allocate_support_services(spark, source, start=None, end=None) -> DataFrame:
@@ -255,7 +249,6 @@ def allocate_support_services(spark, source, start=None, end=None) -> DataFrame:
     return allocate_support_services_frame(tables(spark, source, materialize=True), start, end)
 
 
-
 ALLOCATE_TO_LINES_SQL = f"""
 with {SALES_LINES_CTE}, {FEED_CTE},
 d as (

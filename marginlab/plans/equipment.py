@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 
 from marginlab.config import DEFAULT_CONFIG, PnlConfig
 from marginlab.functions.columns import dbl
+from marginlab.plans.coverage import ledger_takers
 from marginlab.plans.feeds import mix_budget_frame
-from marginlab.plans.ledger import AMOUNT, GL_CTE, code_map_of, merged_balances, with_account_map
+from marginlab.plans.ledger import AMOUNT, GL_CTE, code_map_of
 from marginlab.sources.tables import Tables, derived, in_range, tables
 
 COUNT_KEYS = ["fisc_per", "object_type_group", "status_group_1", "ship_to", "cost_center"]
@@ -23,18 +24,8 @@ COUNT_KEYS = ["fisc_per", "object_type_group", "status_group_1", "ship_to", "cos
 
 @derived
 def equipment_cost_pools_frame(src: Tables, start=None, end=None, cfg: PnlConfig = DEFAULT_CONFIG) -> DataFrame:
-    rows = with_account_map(merged_balances(src, start, end, cfg), src)
-    cc = code_map_of(src, "cost_center", ["cdo_tagging", "cdo_class"], prefix="cc_")
-    pc = code_map_of(src, "profit_center", ["unit"], prefix="pc_")
-    rows = rows.join(cc, rows.cost_center == cc.code, "left").drop("code")
-    rows = rows.join(pc, rows.profit_center == pc.code, "left").drop("code")
-    flagged = (F.col("acc_cdo_tagging") == "yes") | (
-        F.col("acc_cdo_tagging").isNull() & (F.col("acc_pnl_level1_class") == "OPEX")
-        & (F.col("cc_cdo_tagging") == "yes"))
-    cls = F.when(F.col("cost_center").isNotNull(), F.nullif(F.col("cc_cdo_class"), F.lit(""))).otherwise(
-        F.when(F.col("pc_unit") == "VENDING", F.lit(cfg.vending)).otherwise(F.lit(cfg.not_vending)))
-    return (rows.where(F.coalesce(flagged, F.lit(False))).withColumn("cdo_class", cls)
-            .groupBy("fisc_per", "cdo_class").agg(F.sum("balance").cast(AMOUNT).alias("cost")))
+    rows = ledger_takers(src, start, end, cfg).where("is_equipment")
+    return rows.groupBy("fisc_per", "cdo_class").agg(F.sum("balance").cast(AMOUNT).alias("cost"))
 
 
 def equipment_cost_pools(spark, source, start=None, end=None) -> DataFrame:

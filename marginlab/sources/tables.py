@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 TABLE_NAMES = (
     "copa_lines", "billing_items", "billing_conditions", "gl_headers", "gl_lines", "outlets",
     "products", "cost_versions", "freight_rates", "code_map", "side_feeds", "equipment_history",
+    "overhead_centres", "phasing_entries",
 )
 
 # Columns that identify a row of each table whose repeats are exact copies.
@@ -31,6 +32,7 @@ COPY_KEYS = {
     "gl_lines": ("acc_docnum", "fisc_year", "comp_code", "line_item"),
     "cost_versions": ("material", "fisc_year", "valid_from"),
     "equipment_history": ("equipment", "fisc_per"),
+    "phasing_entries": ("entry_id",),
 }
 
 
