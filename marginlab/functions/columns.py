@@ -7,7 +7,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, DoubleType
 
@@ -43,6 +43,21 @@ def add_all(cols) -> Column:
     return reduce(lambda a, b: a + b, cols)
 
 
+def decimal_columns(df: DataFrame) -> list[str]:
+    """Names of all columns of a decimal type, whichever these are."""
+    return [field.name for field in df.schema.fields if isinstance(field.dataType, DecimalType)]
+
+
+def normalize_decimals(df: DataFrame, precision: int = 38, scale: int = 18) -> DataFrame:
+    """Every decimal column in one decimal type, NULL as 0."""
+    return df.withColumns({name: F.coalesce(dec(name, precision, scale), F.lit(0)).cast(DecimalType(precision, scale)) for name in decimal_columns(df)})
+
+
+def sum_decimals(df: DataFrame, keys, prefix: str) -> DataFrame:
+    """Sum every decimal column per group, under its prefixed name."""
+    return normalize_decimals(df.groupBy(*keys).agg(*[F.sum(x).alias(f"{prefix}_{x}") for x in decimal_columns(df) if x not in keys]))
+
+
 def period_year(col="fisc_per") -> Column:
     """Fiscal year of a ``YYYY0MM`` period."""
     return F.substring(F.col(col), 1, 4).cast("int")

@@ -238,23 +238,26 @@ OUTPUT_TABLES = {
 }
 
 
-def create_clustered_tables(spark, source=None, out_dir=None) -> DataFrame:
-    """Create the declared output tables (typed, commented, clustered by key) if absent; list their columns."""
+def create_clustered_tables(spark, source, start=None, end=None, out_dir=None) -> DataFrame:
+    """Create the declared output tables (typed, commented, clustered by key) if absent and fill the range; rows per table and period."""
     from pyspark.sql import functions as F
 
+    from marginlab.plans.equipment import equipment_monthly_frame
+    from marginlab.plans.ledger import gl_balances_frame
     from marginlab.sources.sinks import create_clustered_table
-    folder = output_folder(spark, out_dir, "tables")
-    described = None
+    src, folder = tables(spark, source), output_folder(spark, out_dir, "tables")
+    frames = {"gl_balances": gl_balances_frame, "vol_mix_custmat": vol_mix_custmat_frame, "vol_mix_brandmat": vol_mix_brand_frame,
+              "cdo_monthly": equipment_monthly_frame}
+    counts = None
     for name, (columns, keys) in OUTPUT_TABLES.items():
         table = f"marginlab_{name}"
         create_clustered_table(spark, table, columns, os.path.join(folder, name), partition_col="fisc_per",
                                cluster_keys=keys, comment=f"{name} output")
-        desc = (spark.sql(f"DESCRIBE TABLE {table}").where(~F.col("col_name").startswith("#"))
-                .where(F.col("col_name") != "").dropDuplicates(["col_name"])
-                .select(F.lit(name).alias("table_name"), F.col("col_name").alias("column_name"),
-                        F.col("data_type"), F.col("comment")))
-        described = desc if described is None else described.unionByName(desc)
-    return described
+        rows = frames[name](src, start, end).select(*spark.table(table).columns)
+        rows.repartition("fisc_per", *keys[1:]).sortWithinPartitions(*keys).write.option("partitionOverwriteMode", "dynamic").insertInto(table, overwrite=True)
+        stored = spark.table(table).groupBy(F.lit(name).alias("table_name"), "fisc_per").agg(F.count(F.lit(1)).alias("n_rows"))
+        counts = stored if counts is None else counts.unionByName(stored)
+    return counts
 
 
 STAGES = ("gl_balances_job", "vol_mix_custmat_job", "vol_mix_salesgrp_job", "vol_mix_brand_ytd_job",

@@ -294,10 +294,14 @@ MEASURES = {
 ALL_MEASURES = [m for group in MEASURES.values() for m in group]
 VOLUME_MEASURES = set(MEASURES["volume"])
 FACT_KEYS = ["record_id", "fisc_per", "customer", "material", "sales_group", "plant", "row_source"]
+#: What else describes a line: its place in the sales organisation, its document and its product.
+FACT_ATTRIBUTES = ["business_type", "business_type_extn", "cust_trade_channel", "cust_sub_channel", "sales_office", "sales_district", "sales_org",
+                   "dist_channel", "division", "price_grp", "cust_acc_assign_grp", "mat_acc_assign_grp", "profit_center", "comp_code", "rec_type",
+                   "sales_doc_type", "billing_type", "cost_element", "currency", "product_group", "major_brand", "package", "pack_size"]
 
 
 def line_fact_columns(df: DataFrame) -> DataFrame:
-    return df.select(*FACT_KEYS, *[dbl(m).alias(m) for m in ALL_MEASURES])
+    return df.select(*FACT_KEYS, *FACT_ATTRIBUTES, *[dbl(m).alias(m) for m in ALL_MEASURES])
 
 
 def _projection(spark, source, start, end, names) -> DataFrame:

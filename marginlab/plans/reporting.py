@@ -13,17 +13,20 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
 from marginlab.config import DEFAULT_CONFIG, PnlConfig
-from marginlab.functions.columns import clean_invisible, dbl, period_first_day, period_number, period_year, trim_white
+from marginlab.functions.columns import clean_invisible, dbl, period_first_day, period_number, period_year, sum_decimals, trim_white
+from marginlab.plans.calendar import resolve_range
 from marginlab.plans.ledger import GL_CTE, ledger_pools_frame
 from marginlab.plans.sales import SALES_LINES_CTE, sales_line_base
+from marginlab.sources.sinks import create_view, store_in_catalog
 from marginlab.sources.tables import Tables, derived, in_range, tables
 
 
-def resolve_periods(src: Tables, start=None, end=None) -> tuple[str, str]:
-    """Fill a missing range bound with the first or last period of the sales ledger.
+def resolve_periods(src: Tables, start=None, end=None, as_of=None) -> tuple[str, str]:
+    """Fill a missing range bound with the first or last period of the sales ledger, a blank one with the period of ``as_of``.
 
     One scalar aggregate; the bounds are parameters of the later plan.
     """
+    start, end = resolve_range(src.spark, start, end, as_of)
     if start is not None and end is not None:
         return start, end
     row = src.copa_lines.agg(F.min("fisc_per").alias("lo"), F.max("fisc_per").alias("hi")).first()
@@ -77,6 +80,27 @@ def customer_ytd_sales(spark, source, start=None, end=None) -> DataFrame:
     return customer_ytd_sales_frame(tables(spark, source), start, end)
 
 
+CUSTOMER_SALES_VIEW_SQL = """
+SELECT y.customer, y.fisc_per, y.period_net_share, y.ytd_net_share, y.ytd_fin_pc, o.customer_name, o.city, o.sales_grp, o.account_status
+FROM {sales} y LEFT JOIN {outlets} o ON CAST(o.customer_no AS STRING) = y.customer
+"""
+
+
+def customer_sales_view(spark, source, start=None, end=None, view: str = "marginlab_customer_sales", out_dir=None) -> DataFrame:
+    """Publish a lasting view of customers' year-to-date sales with their outlet's attributes; returns it as another session reads it."""
+    src = tables(spark, source)
+    stored = {"sales": f"{view}_ytd", "outlets": f"{view}_outlets"}
+    store_in_catalog(spark, customer_ytd_sales_frame(src, start, end), stored["sales"], out_dir)
+    store_in_catalog(spark, src.outlets, stored["outlets"], out_dir)
+    create_view(spark, view, CUSTOMER_SALES_VIEW_SQL.format(**stored))
+    return spark.newSession().table(view)
+
+
+def decimal_totals(spark, source, table: str = "copa_lines", keys=("fisc_per",), prefix: str = "sum") -> DataFrame:
+    """Sums of every decimal column of a table per group, in one decimal type; a new column needs no change here."""
+    return sum_decimals(tables(spark, source).table(table), list(keys), prefix)
+
+
 YTD_MEASURES = {"ytd_revenue": "revenue", "ytd_gross_profit": "gross_profit", "ytd_fdm": "fdm",
                 "ytd_operating_profit": "operating_profit"}
 
@@ -314,3 +338,13 @@ with t as (
 )
 select * exclude (rn) from r where rn = 1
 """
+
+CUSTOMER_SALES_WITH_OUTLETS_SQL = f"""
+with y as ({CUSTOMER_YTD_SALES_SQL})
+select y.*, o.customer_name, o.city, o.sales_grp, o.account_status from y left join outlets o on cast(o.customer_no as varchar) = y.customer
+"""
+
+DECIMAL_TOTALS_SQL = "select fisc_per, " + ", ".join(
+    f"cast(coalesce(sum({x}), 0) as decimal(38,18)) as sum_{x}" for x in (
+        "physical_case_qty", "unit_case_qty", "revenue", "net_share", "excise_amount", "trade_promo", "rebates_incl", "accruals_incl",
+        "other_surcharge", "fuel_surcharge", "cogs_concentrate_booked")) + " from copa_lines group by fisc_per"

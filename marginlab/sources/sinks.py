@@ -160,7 +160,12 @@ def create_clustered_table(spark: SparkSession, name: str, columns, path: str, p
     spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({cols}) USING parquet{parts} LOCATION '{path}'{text}{props}")
 
 
-def create_view(spark: SparkSession, name: str, sql: str) -> DataFrame:
-    """Publish a query as a view of the session catalog and return it."""
-    spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {name} AS {sql}")
-    return spark.table(name)
+def store_in_catalog(spark: SparkSession, df: DataFrame, name: str, out_dir: str | None = None) -> None:
+    """Store ``df`` as the catalog table ``name``, replacing what it held; views over the table show the new rows."""
+    folder = os.path.join(out_dir, f"{name}-{uuid.uuid4().hex[:12]}") if out_dir else fresh_folder(spark, name)
+    df.write.mode("overwrite").option("path", folder).saveAsTable(name)
+
+
+def create_view(spark: SparkSession, name: str, sql: str) -> None:
+    """Publish a query over catalog tables as a catalog view, which other sessions can read; an earlier one is replaced."""
+    spark.sql(f"CREATE OR REPLACE VIEW {name} AS {sql}")
