@@ -5,8 +5,9 @@ and two copies of a passage hold the same paragraphs wherever they stand:
 
 - From every sentence to the one that completes LEAST_WORDS words, and back
   from every sentence likewise.  These find all whole sentences of equal copies.
+  They are compared as a whole: a changed word leaves too few of their shingles equal.
 - Longer paragraphs that follow each other without gaps.  One changed word
-  leaves most of their shingles equal, so they find copies that differ a little.
+  leaves most of their shingles equal, so MinHash bands find copies that differ a little.
 """
 
 from __future__ import annotations
@@ -46,7 +47,7 @@ def bands_for(similarity: float = SIMILARITY, recall: float = RECALL, rows: int
 class Paragraphs(NamedTuple):
     """Paragraphs of a text column: row, byte range within the row's text, and hash.
 
-    The first ``len(same)`` have a key in ``same`` that equal ones share.  Those numbered ``near`` also have ``bands``, and
+    The first ``len(same)`` have a key in ``same`` that equal ones share.  The others, numbered ``near``, have ``bands``, and
     their shingles are [first, last) of ``shingles``.
     """
 
@@ -86,16 +87,13 @@ def cut(texts: pa.Array, bands: int) -> Paragraphs:
     ends = np.flatnonzero(stops)
     starts = np.concatenate([[0], ends[:-1] + 1])[:len(ends)]
     own, of, number = range_hashes(hashes, starts, ends + 1), row[starts], np.arange(len(ends))
-    follows = np.append(own[1:], np.uint64(0))[:len(own)] > own
-    follows[np.append(of[1:] != of[:-1], True)[:len(own)]] = True
     full = np.searchsorted(ends, starts + LEAST_WORDS - 1)
     ahead = full < len(ends)
     ahead[ahead] = of[full[ahead]] == of[ahead]
     back = np.searchsorted(starts, ends + 1 - LEAST_WORDS, side="right") - 1
     behind = back >= 0
     behind[behind] = of[back[behind]] == of[behind]
-    codes = number * len(ends) + full
-    short = np.unique(np.concatenate([codes[ahead], back[behind] * len(ends) + number[behind]]))
+    short = np.unique(np.concatenate([(number * len(ends) + full)[ahead], back[behind] * len(ends) + number[behind]]))
     opens, closes = np.divmod(short, max(1, len(ends)))
     heads = _heads(own, starts, of)
     tails = np.append(heads[1:], len(ends))[:len(heads)] - 1
@@ -104,7 +102,7 @@ def cut(texts: pa.Array, bands: int) -> Paragraphs:
     same = range_hashes(hashes, starts[opens], ends[closes] + 1)
     own = np.concatenate([same, range_hashes(hashes, starts[heads], ends[tails] + 1)])
     first, last = starts[np.concatenate([opens, heads])], ends[np.concatenate([closes, tails])] + 1
-    near = np.concatenate([np.searchsorted(short, codes[ahead & follows]), len(short) + np.arange(len(heads))])
+    near = len(short) + np.arange(len(heads))
     runs = run_hashes(hashes, SHINGLE_WORDS)
     pairs = np.stack([first[near], last[near] - SHINGLE_WORDS + 1], axis=1).ravel()
     keys = np.zeros((len(near), bands), np.uint64)
@@ -177,14 +175,14 @@ def _similar(batch: pa.RecordBatch, first: np.ndarray, similarity: float) -> tup
 
 def repeated_passages(spark: SparkSession, docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                       similarity: float = SIMILARITY) -> DataFrame:
-    """Byte ranges to cut: (id, spans, kept_in), one row for each document with a repeated paragraph.
+    """Byte ranges to cut: (id, version, spans, kept_in), one row for each document with a repeated paragraph.
 
     Of each component of similar paragraphs those of the document with the
     smallest id stay, repeats within it included; ``kept_in`` lists such documents.  Rows without an id or a text
-    take no part.
+    take no part; of rows that share an id, ``version``, a hash of the text, tells which one is meant.
     """
     bands = bands_for(similarity)
-    rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("text")).dropna()
+    rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("text")).dropna().withColumn("version", F.xxhash64("text"))
 
     def keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches, "text"):
@@ -201,13 +199,13 @@ def repeated_passages(spark: SparkSession, docs: DataFrame, id_col: str = "doc_i
             kept = sizes > 0
             kept[:len(found.same)] |= _in_map(twice, found.same)
             yield pa.record_batch([
-                batch.column(0).take(pa.array(found.row[kept])), pa.array(found.start[kept]), pa.array(found.end[kept]),
+                batch.column(0).take(pa.array(found.row[kept])), batch.column(2).take(pa.array(found.row[kept])), pa.array(found.start[kept], pa.int32()), pa.array(found.end[kept], pa.int32()),
                 pa.array(found.hash[kept].view(np.int64)),
                 pa.ListArray.from_arrays(np.concatenate([[0], np.cumsum(sizes[kept])]).astype(np.int32), pa.array(found.bands[hits].view(np.int64)))],
-                names=["id", "start", "end", "paragraph", "buckets"])
+                names=["id", "version", "start", "end", "paragraph", "buckets"])
 
     found = stage(spark, rows.mapInArrow(
-        candidates, "id long, start long, end long, paragraph long, buckets array<long>"), "paragraphs")
+        candidates, "id long, version long, start int, end int, paragraph long, buckets array<long>"), "paragraphs")
     # Equal paragraphs need no check; shingles are fetched only for those that share a bucket with a different one.
     # Similar paragraphs mostly share several buckets, so of the buckets with the same members one is enough.
     kinds = found.where(F.size("buckets") > 0).select("paragraph", "buckets").distinct().select("paragraph", F.explode("buckets").alias("bucket"))
@@ -228,11 +226,11 @@ def repeated_passages(spark: SparkSession, docs: DataFrame, id_col: str = "doc_i
     links = link_within_groups(narrow.join(texts, "paragraph"), "paragraph", lambda batch, first: _similar(batch, first, similarity),
                                cap=2_000, sizes=narrow)
     named = connected_components(spark, links)
-    own = found.select("id", "start", "end", "paragraph").join(named, F.col("paragraph") == F.col("node"), "left").select(
-        "id", "start", "end", F.coalesce("component", "paragraph").alias("component"))
+    own = found.select("id", "version", "start", "end", "paragraph").join(named, F.col("paragraph") == F.col("node"), "left").select(
+        "id", "version", "start", "end", F.coalesce("component", "paragraph").alias("component"))
     first = own.groupBy("component").agg(F.min("id").alias("first")).withColumnRenamed("component", "of")
     again = own.join(first, F.col("component") == F.col("of")).where(F.col("id") != F.col("first"))
-    return again.groupBy("id").agg(F.collect_list(F.struct("start", "end")).alias("spans"), F.collect_set("first").alias("kept_in"))
+    return again.groupBy("id", "version").agg(F.collect_list(F.struct("start", "end")).alias("spans"), F.collect_set("first").alias("kept_in"))
 
 
 def _without(text: str, spans: list[dict]) -> str:
@@ -251,10 +249,10 @@ def cut_passages(spark: SparkSession, docs: DataFrame, id_col: str = "doc_id", t
 
     Texts without a repeated passage come out as they are, null ones included.
     """
-    spans = stage(spark, repeated_passages(spark, docs, id_col, text_col), "spans").withColumnRenamed("id", "of")
+    spans = stage(spark, repeated_passages(spark, docs, id_col, text_col), "spans").withColumnsRenamed({"id": "of", "version": "of_text"})
     others = F.struct(F.lit(0).alias("_"), *(x for x in docs.columns if x != text_col))
     joined = docs.select(others.alias("row"), F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text")).join(
-        spans, F.col("id") == F.col("of"), "left").select("row", "text", "spans", "kept_in")
+        spans, (F.col("id") == F.col("of")) & (F.xxhash64("text") == F.col("of_text")), "left").select("row", "text", "spans", "kept_in")
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -161,6 +161,16 @@ def test_every_sentence_of_a_repeated_passage_goes(spark):
     assert found == {n: text if n % 2 == 0 else f"{prose(f'a{n}', 3)} {prose(f'b{n}', 3)}" for n, text in rows}
 
 
+def test_cuts_meet_only_the_text_they_are_meant_for(spark):
+    """Two rows share an id; only one of them repeats the first document."""
+    def prose(seed):
+        return " ".join(f"{seed}a{i} {seed}b{i} {seed}c{i} {seed}d{i} {seed}e{i}." for i in range(12))
+
+    rows = [(1, prose("s")), (2, f"{prose('s')} {prose('z')}"), (2, prose("w"))]
+    found = passages.cut_passages(spark, spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((row.row.doc_id, row.text) for row in found) == sorted([rows[0], (2, prose("z")), rows[2]])
+
+
 def test_passages_with_a_changed_word_go(spark):
     """The copy has one other word in every tenth sentence; most of these sentences go with the text around them."""
     def prose(seed, changed=""):
