@@ -228,20 +228,21 @@ def repeated_passages(spark: SparkSession, docs: DataFrame, id_col: str = "doc_i
     named = connected_components(spark, links)
     own = found.select("id", "version", "start", "end", "paragraph").join(named, F.col("paragraph") == F.col("node"), "left").select(
         "id", "version", "start", "end", F.coalesce("component", "paragraph").alias("component"))
-    first = own.groupBy("component").agg(F.min("id").alias("first")).withColumnRenamed("component", "of")
-    again = own.join(first, F.col("component") == F.col("of")).where(F.col("id") != F.col("first"))
+    # Stored, the components of several documents have a known size: Spark broadcasts few of them, and can split a common one's rows otherwise.
+    first = stage(spark, own.groupBy(F.col("component").alias("of")).agg(F.min("id").alias("first"), F.max("id").alias("last")).where("first < last"), "repeats")
+    again = own.join(first.drop("last"), F.col("component") == F.col("of")).where(F.col("id") != F.col("first"))
     return again.groupBy("id", "version").agg(F.collect_list(F.struct("start", "end")).alias("spans"), F.collect_set("first").alias("kept_in"))
 
 
 def _without(text: str, spans: list[dict]) -> str:
     """The text without these byte ranges and the white space after each."""
     data, out, at = text.encode(), [], 0
-    for start, end in sorted((x["start"], x["end"]) for x in spans):
+    for start, end in [*sorted((x["start"], x["end"]) for x in spans), (len(data), 0)]:
         if start > at:
-            out.append(data[at:start])
+            part = data[at:start].decode()
+            out.append(part.lstrip() if at else part)
         at = max(at, end)
-    out.append(data[at:])
-    return out[0].decode() + "".join(x.decode().lstrip() for x in out[1:])
+    return "".join(out)
 
 
 def cut_passages(spark: SparkSession, docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
