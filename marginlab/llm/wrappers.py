@@ -35,6 +35,8 @@ _INLINE = set("a abbr b bdi bdo cite code data del dfn em font i ins kbd label m
 _SIBLINGS = {"p": {"p"}, "li": {"li"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "dt": {"dt", "dd"},
              "dd": {"dt", "dd"}, "option": {"option"}}
 _CONTAINERS = set("article main section div ul ol table tbody dl blockquote body nav aside footer header form".split())
+#: Deeper tags are read as text of the tag at this depth.
+_DEEPEST = 150
 #: Tags and names of page parts that are not the article.
 _ASIDE_TAGS = set("head nav header footer aside form menu dialog button select fieldset".split())
 _ASIDE_NAMES = re.compile(
@@ -67,6 +69,8 @@ def parse(page: str) -> Node:
             for depth in range(len(stack) - 1, 0, -1):
                 if stack[depth].tag == tag:
                     del stack[depth:]
+                    if len(stack) > _DEEPEST and tag not in _INLINE:
+                        stack[-1].parts.append(" ")
                     break
             continue
         for depth in range(len(stack) - 1, 0, -1):
@@ -77,7 +81,13 @@ def parse(page: str) -> Node:
                 break
         names = " ".join(sorted({word for x in _NAMES.findall(rest) for word in "".join(x).lower().split()}))
         node = Node(tag, f"{tag}.{re.sub(r'[0-9/]+', '', names)}" if names else tag)
-        stack[-1].parts.append(node)
+        if len(stack) <= _DEEPEST:
+            stack[-1].parts.append(node)
+        else:
+            # Parts that would be left out collect their text for themselves; a space stands for the end of a block.
+            stack[-1].parts.append("" if tag in _INLINE else " ")
+            if not _aside(node.label, True):
+                node.parts = stack[-1].parts
         if tag not in _EMPTY and not rest.endswith("/"):
             stack.append(node)
     stack[-1].parts.append(page[at:])
@@ -146,8 +156,10 @@ def align(a: Part, b: Part, neighbours: bool = False) -> Part:
 
 
 def _aside(label: str, inside: bool) -> bool:
+    """Whether a part is left out for its tag or name; inside an article, names tell of containers only, not of headings or paragraphs."""
     tag, _, names = label.partition(".")
-    return tag in _ASIDE_TAGS and not (inside and tag == "header") or bool(names and _ASIDE_NAMES.search(names))
+    named = bool(names and _ASIDE_NAMES.search(names)) and not (inside and tag not in _CONTAINERS)
+    return tag in _ASIDE_TAGS and not (inside and tag == "header") or named
 
 
 def _varying(part: Part) -> int:

@@ -209,3 +209,12 @@ def test_main_text_without_the_rest(spark, frame):
     found = {row.page_id: row.text for row in wrappers.extract(spark, table).collect()}
     assert found[9] == ""
     assert [found[i] for i in range(4)] == [f"Title {i} Some bold text & more {'words ' * (5 + i)}Next part end" for i in range(4)]
+
+
+def test_article_keeps_its_headings_and_very_deep_text(spark):
+    article = ("<article><h1 class='post-header'>Title</h1><p class='alert'>Take care</p><p>of <span class='search'>search</span> words</p>"
+               "<div class='advert'>Buy!</div></article>")
+    deep = "<article>" + "<div>" * 10_000 + "deep<p>down</p>here" + "</div>" * 10_000 + "<p>end</p></article>"
+    table = spark.createDataFrame([(1, "http://a.example/1", PAGE % article), (2, "http://b.example/2", PAGE % deep)], "page_id long, url string, html string")
+    found = {row.page_id: row.text for row in wrappers.extract(spark, table).collect()}
+    assert found == {1: "Title Take care of search words", 2: "deep down here end"}
