@@ -58,11 +58,8 @@ def test_haulage_without_rates_is_unallocated(spark):
 
 def test_selling_tiers_example(spark):
     receivers = spark.createDataFrame(
-        [("p", "B1", "T1", "G1", "a", "m", 0.25, 0.25, 0.25, 0.1), ("p", "B1", "T1", "G1", "b", "m", 0.75, 0.75, 0.75, 0.3),
-         ("p", "B2", "T2", "G2", "c", "m", 1.0, 1.0, 1.0, 0.6)],
-        "fisc_per string, bus_type_ext string, trade_grp string, sales_grp string, customer string, material string, "
-        "mktg_share_sales_grp double, mktg_share_trade_grp double, mktg_share_bus_type double, "
-        "mktg_share_period double")
+        [("p", "B1", "T1", "G1", "a", "m", 10), ("p", "B1", "T1", "G1", "b", "m", 30), ("p", "B2", "T2", "G2", "c", "m", 60)],
+        "fisc_per string, bus_type_ext string, trade_grp string, sales_grp string, customer string, material string, mktg_uc int")
     pools = spark.createDataFrame([("p", "B1", "T1", "G1", "g1", 40.0), ("p", "xx", "xx", "xx", "all", 100.0)],
                                   "fisc_per string, bus_type_ext string, trade_grp string, sales_grp string, "
                                   "label string, amount double")
@@ -70,10 +67,8 @@ def test_selling_tiers_example(spark):
         return F.col(c).isNotNull() & (F.col(c) != "xx")
 
     cp, missed = spread_tiers(pools, receivers, [
-        (assigned("sales_grp"), ["fisc_per", "sales_grp"], "mktg_share_sales_grp"),
-        (assigned("trade_grp"), ["fisc_per", "trade_grp"], "mktg_share_trade_grp"),
-        (assigned("bus_type_ext"), ["fisc_per", "bus_type_ext"], "mktg_share_bus_type"),
-        (F.lit(True), ["fisc_per"], "mktg_share_period")])
+        (assigned("sales_grp"), ["fisc_per", "sales_grp"]), (assigned("trade_grp"), ["fisc_per", "trade_grp"]),
+        (assigned("bus_type_ext"), ["fisc_per", "bus_type_ext"]), (F.lit(True), ["fisc_per"])])
     got = {r.customer: round(r.s, 9) for r in cp.groupBy("customer").agg(F.sum("amount").alias("s")).collect()}
     assert got == {"a": 20.0, "b": 60.0, "c": 60.0}
     assert missed.count() == 0
