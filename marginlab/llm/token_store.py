@@ -197,6 +197,8 @@ def write_token_files(spark: SparkSession, docs: DataFrame, folder: str, tokeniz
             known = pa.chunked_array(keys).drop_null().to_numpy()  # nulls come first
             ends = footer(known, np.concatenate(lengths), width)
             yield pa.record_batch([pa.array([ends], pa.binary())], names=["value"])
+        del tokenizer
+        pa.default_memory_pool().release_unused()  # the worker process lives on beside those of later tasks
 
     values = dealt.mapInArrow(encode, "value binary").select(F.col("value").cast("string"))
     separator = end_id.to_bytes(width, "little").decode("latin-1")
