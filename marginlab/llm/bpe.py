@@ -215,11 +215,12 @@ def encode_column(spark: SparkSession, rows: DataFrame, ranks_path: str, text_co
     """Replace ``text_col`` by the array of its token ids, ``ids_col``; a null or empty text has none.
 
     ``ranks_path`` is a rank file on the driver, whose content is broadcast.
-    Other columns and repeated rows stay as they are.
+    Other columns and repeated rows stay as they are; a column that has the name
+    ``ids_col`` already gives way to the new one.
     """
     shared = _shared(spark, ranks_path)
-    rest = [F.col(f"`{x}`") for x in rows.columns if x != text_col]
-    packed = rows.select(F.col(text_col).cast("string").alias("text"), F.struct(F.lit(0).alias("_"), *rest).alias("rest"))
+    rest = [F.col(f"`{x}`") for x in rows.columns if x not in (text_col, ids_col)]
+    packed = rows.select(F.col(text_col).cast("string").alias("text"), F.struct(*rest or [F.lit(0).alias("none")]).alias("rest"))
     schema = packed.select("rest", F.array(F.lit(0)).alias("ids")).schema
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -228,7 +229,7 @@ def encode_column(spark: SparkSession, rows: DataFrame, ranks_path: str, text_co
             lists = pa.ListArray.from_arrays(first.astype(np.int32), pa.array(ids.astype(np.int32)))
             yield pa.record_batch([batch.column(1), lists], names=["rest", "ids"])
 
-    return packed.mapInArrow(run, schema).select("rest.*", F.col("ids").alias(ids_col)).drop("_")
+    return packed.mapInArrow(run, schema).select(*["rest.*"] * bool(rest), F.col("ids").alias(ids_col))
 
 
 def decode_column(spark: SparkSession, rows: DataFrame, ranks_path: str, ids_col: str = "ids",

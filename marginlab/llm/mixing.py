@@ -157,4 +157,4 @@ def in_target_mix(spark: SparkSession, docs: DataFrame, source: str) -> DataFram
     """The documents, each as often as its rate says."""
     rows, _ = mixed(spark, docs.select(F.struct(*docs.columns).alias("all"), "doc_id", "text"), _labelled(spark, source),
                     TARGETS, ["all", "text"])
-    return rows.where("copies > 0").select("all.*", F.explode(F.sequence(F.lit(1), "copies"))).drop("col")
+    return rows.where("copies > 0").select("all", F.explode(F.sequence(F.lit(1), "copies"))).select("all.*")

@@ -251,7 +251,7 @@ def cut_passages(spark: SparkSession, docs: DataFrame, id_col: str = "doc_id", t
     Texts without a repeated passage come out as they are, null ones included.
     """
     spans = stage(spark, repeated_passages(spark, docs, id_col, text_col), "spans").withColumnsRenamed({"id": "of", "version": "of_text"})
-    others = F.struct(F.lit(0).alias("_"), *(x for x in docs.columns if x != text_col))
+    others = F.struct(*(x for x in docs.columns if x != text_col))
     joined = docs.select(others.alias("row"), F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text")).join(
         spans, (F.col("id") == F.col("of")) & (F.xxhash64("text") == F.col("of_text")), "left").select("row", "text", "spans", "kept_in")
 
