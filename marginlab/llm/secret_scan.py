@@ -147,6 +147,11 @@ def find_secrets(spark: SparkSession, docs: DataFrame, rules=BASE_RULES + KNOWN_
     return _with_spans(joined, rules).select(F.col("id").alias(id_col), "found")
 
 
+def _of_rule(spans: Column, number: int) -> Column:
+    # The function has one parameter: Spark would pass an element's position as a second one.
+    return F.filter(spans, lambda x: x["rule"] == number)
+
+
 def _as_text(spans: Column, rules) -> Column:
     kinds = F.array(*(F.lit(r.kind) for r in rules))
     return F.array_join(F.transform(spans, lambda x: F.concat_ws(":", F.get(kinds, x["rule"]), x["start"], x["end"])), ",")
@@ -156,6 +161,6 @@ def document_secrets(spark: SparkSession, source: str) -> DataFrame:
     """Number of secrets of each general kind in every document, a digest of their places, and the places of all secrets."""
     rules = BASE_RULES + KNOWN_FORMS
     found = find_secrets(spark, spark.read.parquet(os.path.join(source, "documents.parquet")), rules)
-    counts = [F.size(F.filter("found", lambda x, n=n: x["rule"] == n)).cast("long").alias(f"n_{r.kind}") for n, r in enumerate(BASE_RULES)]
+    counts = [F.size(_of_rule(F.col("found"), n)).cast("long").alias(f"n_{r.kind}") for n, r in enumerate(BASE_RULES)]
     base = _as_text(F.filter("found", lambda x: x["rule"] < len(BASE_RULES)), rules)
     return found.select("doc_id", *counts, F.sha2(base, 256).alias("base_sha256"), _as_text(F.col("found"), rules).alias("spans"))
