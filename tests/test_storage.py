@@ -3,12 +3,14 @@
 import pytest
 from pyspark.sql import functions as F
 
+from marginlab.config import DEFAULT_CONFIG
 from marginlab.plans import feeds, jobs
 from marginlab.plans.billing import discounts_on_invoice_frame, memos_current_frame, rebates_frame
 from marginlab.plans.fact import mixed_grain_fact_frame
 from marginlab.plans.reporting import side_feed_load
+from marginlab.plans.sales import sales_line_base
 from marginlab.sources.sinks import DuplicateKeyError, guarded_write, replace_period_range
-from marginlab.sources.tables import tables
+from marginlab.sources.tables import Tables, derived, tables
 
 MODE = "spark.sql.sources.partitionOverwriteMode"
 
@@ -78,3 +80,22 @@ def test_fact_holds_all_memos_rebates_and_invoice_discounts(spark, small_dir):
     expected = [memos, *total(rebates_frame(source), "rebates_variable", "rebates_dmi"),
                 *total(discounts_on_invoice_frame(source), "fixed_disc")]
     assert list(fact) == pytest.approx(expected, abs=0.01)
+
+
+def test_a_stage_is_computed_once_whether_defaults_are_given_or_not(small_dir, spark):
+    source = Tables(spark, small_dir)
+    assert sales_line_base(source) is sales_line_base(source, None, end=None, cfg=DEFAULT_CONFIG)
+    assert sales_line_base(source) is not sales_line_base(source, "2024001")
+
+
+def test_wide_stages_are_plans_until_stored(small_dir, spark):
+    calls = []
+
+    @derived(store=False)
+    def wide(src, start=None):
+        calls.append(start)
+        return src.products
+
+    source = Tables(spark, small_dir, materialize=True)
+    assert wide(source) is wide(source, None) is wide.plan(source) and calls == [None]
+    assert wide(source).inputFiles() == source.products.inputFiles()
