@@ -148,3 +148,16 @@ def test_allocations_tie_to_their_pools(spark, request, folder):
         F.sum(F.col("selling") + F.col("unallocated")).alias("s")).collect()}
     for period, pool in pools.items():
         assert abs(spread.get(period, 0.0) - pool) <= 1e-6 * abs(pool) + 0.01
+
+
+def test_pools_reach_summed_receivers_at_the_same_rate(spark):
+    from marginlab.operators.cascade import tier_rates
+    pools = spark.createDataFrame([("2024001", "A", "A", 60.0), ("2024001", "xx", "xx", 10.0), ("2024001", "C", "C", 5.0)],
+                                  "fisc_per string, grp string, label string, amount double")
+    single = spark.createDataFrame([("2024001", "A", 1.0), ("2024001", "A", 2.0), ("2024001", "B", 7.0)], "fisc_per string, grp string, mktg_uc double")
+    summed = single.groupBy("fisc_per", "grp").agg(F.sum("mktg_uc").alias("mktg_uc"))
+    tiers = [(F.col("grp") != "xx", ["fisc_per", "grp"]), (F.lit(True), ["fisc_per"])]
+    for receivers in (single, summed):
+        rates, missed = tier_rates(pools, receivers, tiers)
+        assert {(r.grp, round(r.rate, 9)) for r in rates.collect()} == {("A", 21.0), ("B", 1.0)}
+        assert [(r.label, r.amount) for r in missed.collect()] == [("C", 5.0)]
