@@ -161,3 +161,15 @@ def test_pools_reach_summed_receivers_at_the_same_rate(spark):
         rates, missed = tier_rates(pools, receivers, tiers)
         assert {(r.grp, round(r.rate, 9)) for r in rates.collect()} == {("A", 21.0), ("B", 1.0)}
         assert [(r.label, r.amount) for r in missed.collect()] == [("C", 5.0)]
+
+
+def test_partitioned_writes_need_no_sort_of_their_rows(spark, tmp_path):
+    from marginlab.sources.sinks import without_sorting, write_partitioned
+    name = "spark.sql.maxConcurrentOutputFileWriters"
+    before = spark.conf.get(name)
+    rows = spark.range(100).selectExpr("id", "concat('202400', id % 7 + 1) as fisc_per")
+    with without_sorting(spark, 3):  # fewer open files than periods
+        write_partitioned(rows, str(tmp_path / "rows"))
+    assert spark.conf.get(name) == before
+    stored = spark.read.schema("id long, fisc_per string").parquet(str(tmp_path / "rows"))
+    assert sorted(map(tuple, stored.collect())) == sorted(map(tuple, rows.collect()))
