@@ -2,7 +2,7 @@
 
 import pytest
 
-from marginlab.plans import ledger, logistics, mixes, product_cost
+from marginlab.plans import allocation, ledger, logistics, mixes, product_cost
 
 
 def plan_text(df):
@@ -22,3 +22,15 @@ def test_no_python_udf_or_cartesian(spark, small_dir, fn):
 def test_ledger_filters_reach_the_scan(spark, small_dir):
     text = plan_text(ledger.ledger_local(spark, small_dir))
     assert "EqualTo(comp_code,4100)" in text and "EqualTo(ledger,L1)" in text
+
+
+@pytest.mark.parametrize("fn", [allocation.allocate_selling_tiers])
+def test_allocations_leave_sales_lines_in_place(spark, small_dir, fn):
+    name = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(name)
+    spark.conf.set(name, "-1")  # as on large tables, only what is always small is broadcast
+    try:
+        text = plan_text(fn(spark, small_dir))
+    finally:
+        spark.conf.set(name, before)
+    assert "SortMergeJoin" not in text and "ShuffledHashJoin" not in text
