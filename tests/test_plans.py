@@ -24,7 +24,8 @@ def test_ledger_filters_reach_the_scan(spark, small_dir):
     assert "EqualTo(comp_code,4100)" in text and "EqualTo(ledger,L1)" in text
 
 
-@pytest.mark.parametrize("fn", [allocation.allocate_selling_tiers, allocation.allocate_support_services, allocation.allocate_marketing_curve])
+@pytest.mark.parametrize("fn", [allocation.allocate_marketing, allocation.allocate_marketing_curve, allocation.allocate_selling_tiers,
+                                allocation.allocate_support_services])
 def test_allocations_leave_sales_lines_in_place(spark, small_dir, fn):
     name = "spark.sql.autoBroadcastJoinThreshold"
     before = spark.conf.get(name)
