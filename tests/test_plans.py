@@ -2,7 +2,7 @@
 
 import pytest
 
-from marginlab.plans import allocation, ledger, logistics, mixes, product_cost
+from marginlab.plans import allocation, ledger, line_measures, logistics, mixes, product_cost
 
 
 def plan_text(df):
@@ -35,3 +35,7 @@ def test_allocations_leave_sales_lines_in_place(spark, small_dir, fn):
     finally:
         spark.conf.set(name, before)
     assert "SortMergeJoin" not in text and "ShuffledHashJoin" not in text
+
+
+def test_line_cogs_removes_copies_from_the_ledger_once(spark, small_dir):
+    assert "copa_lines.parquet" not in plan_text(line_measures.line_cogs(spark, small_dir))
