@@ -27,7 +27,7 @@ from tokenizers import Tokenizer
 from marginlab.llm.chunks import distinct_chunks, spread
 from marginlab.llm.words import column_bytes, mix, text_slices
 from marginlab.session import fresh_folder
-from marginlab.sources.sinks import stage
+from marginlab.sources.sinks import setting, stage
 
 MAGIC = b"TOKENS01"
 _TAIL = struct.Struct("<QQ8s")
@@ -170,7 +170,7 @@ class ChunkTokenizer:
 
 
 def write_token_files(spark: SparkSession, docs: DataFrame, folder: str, tokenizer_path: str, end_id: int,
-                      key_col: str = "doc_id", text_col: str = "text", file_text_bytes: int = 32 << 20, slice_bytes: int = 4 << 20) -> None:
+                      key_col: str = "doc_id", text_col: str = "text", file_text_bytes: int = 32 << 20, slice_bytes: int = 2 << 20) -> None:
     """Encode every text, append ``end_id`` and store the ids in new files below ``folder``, ordered by key.
 
     ``tokenizer_path`` is a definition of a byte-level BPE tokenizer on the
@@ -202,7 +202,9 @@ def write_token_files(spark: SparkSession, docs: DataFrame, folder: str, tokeniz
 
     values = dealt.mapInArrow(encode, "value binary").select(F.col("value").cast("string"))
     separator = end_id.to_bytes(width, "little").decode("latin-1")
-    values.write.option("encoding", "ISO-8859-1").option("lineSep", separator).text(folder)
+    # Texts can be long, and a batch of them is held in memory by Spark as well as by its Python worker.
+    with setting(spark, "spark.sql.execution.arrow.maxRecordsPerBatch", 1000):
+        values.write.option("encoding", "ISO-8859-1").option("lineSep", separator).text(folder)
 
 
 def read_token_files(spark: SparkSession, folder: str, keys: list[int] | None = None, dtype: str = "<u4") -> DataFrame:

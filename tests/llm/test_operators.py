@@ -9,6 +9,7 @@ import pyarrow as pa
 import pytest
 import tiktoken
 import xxhash
+from pyspark.sql import DataFrameWriter
 from tokenizers import Tokenizer
 
 from marginlab.llm import bpe, langid, mixing, passages, quality, simhash, token_store, topk, wrappers
@@ -90,6 +91,16 @@ def test_token_files_round_trip_and_lookup(spark, docs, tmp_path):
     assert [row.key for row in token_store.read_token_files(spark, folder, keys=[7, 999]).collect()] == [7]
 
 
+def test_token_files_take_texts_in_small_batches(spark, tmp_path, monkeypatch):
+    name, held = "spark.sql.execution.arrow.maxRecordsPerBatch", []
+    write = DataFrameWriter.text
+    monkeypatch.setattr(DataFrameWriter, "text", lambda self, path: (held.append(int(spark.conf.get(name))), write(self, path)))
+    before = spark.conf.get(name)
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    token_store.write_token_files(spark, spark.createDataFrame([(1, "a b")], "doc_id long, text string"), str(tmp_path / "tokens"), path, end_id=2)
+    assert held == [1000] and spark.conf.get(name) == before
+
+
 def test_token_spans_count_every_document_before(spark, tmp_path):
     """In key order, over several files, with missing and repeated keys."""
     rows = [(i * 7 % 50, f"text {i} " * (i % 9)) for i in range(50)] + [(None, "first of all"), (None, ""), (3, "again"), (3, "and again")]
