@@ -68,6 +68,18 @@ def _word_scores(model: Tagger, words: Words) -> np.ndarray:
     return scores
 
 
+def _scored_texts(model: Tagger, texts: pa.Array, piece_bytes: int = 1 << 20) -> tuple[np.ndarray, np.ndarray]:
+    """Scores of all words of a column, and where each text's words begin.
+
+    Features take many times the text's size, so they are made for a small piece of it at a time.
+    """
+    scores, counts = [np.zeros((0, len(model.languages)), np.float32)], [np.zeros(1, np.int64)]
+    for piece in text_slices([pa.record_batch([texts], names=["text"])], "text", piece_bytes):
+        words = _lower_words(piece.column(0))
+        scores.append(_word_scores(model, words)), counts.append(np.diff(words.first))
+    return np.concatenate(scores), np.cumsum(np.concatenate(counts))
+
+
 def marginals(scores: np.ndarray, first: np.ndarray, transitions: np.ndarray) -> np.ndarray:
     """Forward-backward over all sequences [first[i], first[i + 1]) side by side: each word's label probabilities."""
     lengths = np.diff(first)
@@ -157,34 +169,38 @@ def learn_languages(docs: DataFrame, text: Column, lang: Column, key: Column) ->
     return fit(sample["text"].to_pylist(), sample["lang"].to_pylist())
 
 
-def tag_documents(docs: DataFrame, model: Tagger | None, text: Column, carry: list[Column]) -> DataFrame:
+def tag_documents(docs: DataFrame, model: Tagger | None, text: Column, carry: list[Column], keep_text: bool = False) -> DataFrame:
     """The ``carry`` columns with lang_pred and score, the mean probability of that language over all words.
 
     Null texts and texts without letters get ``und`` and score 0, as every text
-    does without a model.
+    does without a model.  ``keep_text`` adds the text as the column ``text``,
+    so that it need not be carried, and sent to the workers, a second time.
     """
     rows = docs.select(text.cast("string").alias("text"), F.struct(*carry).alias("carried"))
-    schema = rows.select("carried", F.lit("").alias("lang_pred"), F.lit(0.0).alias("score")).schema
+    kept = ["text"] if keep_text else []
+    schema = rows.select("carried", F.lit("").alias("lang_pred"), F.lit(0.0).alias("score"), *kept).schema
 
     def tag(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches, "text", (16 << 20) // max(4, len(model.languages) if model else 0)):
-            texts = batch.column(0)
+        whole = (batch.append_column("filled", batch.column(0)) for batch in batches)  # slices have no nulls in this one
+        for batch in text_slices(whole, "filled", (16 << 20) // max(4, len(model.languages) if model else 0)):
+            texts = batch.column(2)
             best, score = np.zeros(len(texts), np.int64), np.zeros(len(texts))
             letters = pc.match_substring_regex(texts, r"\p{L}").to_numpy(zero_copy_only=False)
             if model:
-                words = _lower_words(texts)
-                chance = marginals(_word_scores(model, words), words.first, model.transitions)
-                filled = np.flatnonzero(np.diff(words.first))
+                scores, first = _scored_texts(model, texts)
+                chance = marginals(scores, first, model.transitions)
+                filled = np.flatnonzero(np.diff(first))
                 if len(filled):
-                    mean = np.add.reduceat(chance, words.first[filled], axis=0, dtype=np.float64)
-                    mean /= np.diff(words.first)[filled, None]
+                    mean = np.add.reduceat(chance, first[filled], axis=0, dtype=np.float64)
+                    mean /= np.diff(first)[filled, None]
                     best[filled], score[filled] = mean.argmax(axis=1), np.clip(mean.max(axis=1), 0, 1)
             known = letters & (model is not None)
             names = np.array([*(model.languages if model else []), UNKNOWN], object)
             yield pa.record_batch([batch.column(1), pa.array(names[np.where(known, best, -1)], pa.string()),
-                                   pa.array(np.where(known, score, 0.0))], names=["carried", "lang_pred", "score"])
+                                   pa.array(np.where(known, score, 0.0)), *[batch.column(0)] * keep_text],
+                                  names=["carried", "lang_pred", "score", *kept])
 
-    return rows.mapInArrow(tag, schema).select("carried.*", "lang_pred", "score")
+    return rows.mapInArrow(tag, schema).select("carried.*", "lang_pred", "score", *kept)
 
 
 def _held_out(key: str) -> Column:
@@ -202,5 +218,7 @@ def document_languages(spark: SparkSession, source: str) -> DataFrame:
 def in_known_language(spark: SparkSession, docs: DataFrame, source: str, least_score: float = 0.35) -> DataFrame:
     """Drop documents without letters and those where no language has ``least_score`` of the words."""
     model = learn_languages(docs, F.col("text"), F.col("lang"), F.col("doc_id"))
-    tagged = tag_documents(docs, model, F.col("text"), [F.col("text"), F.struct(*docs.columns).alias("row")])
-    return tagged.where((F.col("lang_pred") != UNKNOWN) & (F.col("score") >= least_score)).select("row.*")
+    rest = F.struct(F.lit(0).alias("_"), *[F.col(f"`{x}`") for x in docs.columns if x != "text"]).alias("rest")
+    tagged = tag_documents(docs, model, F.col("text"), [rest], keep_text=True)
+    return tagged.where((F.col("lang_pred") != UNKNOWN) & (F.col("score") >= least_score)).select(
+        *[F.col("text") if x == "text" else F.col(f"rest.`{x}`") for x in docs.columns])

@@ -2,6 +2,7 @@
 
 import os
 import re
+import tracemalloc
 import zlib
 
 import numpy as np
@@ -125,6 +126,27 @@ def test_perfect_hash_is_minimal():
     assert sorted(token_store.PerfectHash.build(np.unique(keys))(np.unique(keys))) == list(range(len(np.unique(keys))))
 
 
+def test_scoring_words_takes_little_memory():
+    model = langid.fit(["the cat and the dog are in the house " * 9, "der Hund und die Katze sind in dem Haus " * 9] * 8, ["en", "de"] * 8)
+    texts = pa.array(["the dog and der Hund " * 500, "", "Katze"] * 400)
+    tracemalloc.start()
+    scores, first = langid._scored_texts(model, texts)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    words = langid._lower_words(texts)
+    assert np.array_equal(first, words.first) and np.array_equal(scores, langid._word_scores(model, words))
+    assert peak < 30 * texts.nbytes
+
+
+def test_known_languages_keep_whole_rows(spark):
+    text = "the cat and the dog are in the house " * 9
+    docs = spark.createDataFrame([(1, text, "en", 0.5), (2, None, "en", 1.0), (3, "12 34", None, 2.0), (4, text, None, None)],
+                                 "doc_id long, text string, lang string, score double")
+    found = langid.in_known_language(spark, docs, "")
+    assert found.schema == docs.schema
+    assert sorted(map(tuple, found.collect())) == [(1, text, "en", 0.5), (4, text, None, None)]
+
+
 def test_languages_of_switching_text():
     model = langid.fit(["the cat and the dog are in the house " * 9, "der Hund und die Katze sind in dem Haus " * 9] * 8, ["en", "de"] * 8)
     words = langid._lower_words(pa.array(["the dog and the cat der Hund und die Katze", ""]))
