@@ -51,7 +51,7 @@ def batch_writer(out_dir: str, schema):
         fresh = batch.dropDuplicates(["record_id"])
         stored = _stored(spark, path, schema)
         if stored is not None:
-            periods = [r[0] for r in fresh.select("fisc_per").distinct().collect()]
+            periods = [r[0] for r in batch.select("fisc_per").distinct().collect()]
             seen = stored.where(F.col("fisc_per").isin(periods) & (F.col("batch_id") < batch_id)).select("record_id")
             fresh = fresh.join(seen, "record_id", "left_anti")
         (fresh.withColumn("batch_id", F.lit(batch_id).cast("long"))
