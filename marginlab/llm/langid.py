@@ -218,7 +218,8 @@ def document_languages(spark: SparkSession, source: str) -> DataFrame:
 def in_known_language(spark: SparkSession, docs: DataFrame, source: str, least_score: float = 0.35) -> DataFrame:
     """Drop documents without letters and those where no language has ``least_score`` of the words."""
     model = learn_languages(docs, F.col("text"), F.col("lang"), F.col("doc_id"))
-    rest = F.struct(F.lit(0).alias("_"), *[F.col(f"`{x}`") for x in docs.columns if x != "text"]).alias("rest")
+    others = [F.col(f"`{x}`") for x in docs.columns if x != "text"]
+    rest = F.struct(*others or [F.lit(0).alias("none")]).alias("rest")
     tagged = tag_documents(docs, model, F.col("text"), [rest], keep_text=True)
     return tagged.where((F.col("lang_pred") != UNKNOWN) & (F.col("score") >= least_score)).select(
         *[F.col("text") if x == "text" else F.col(f"rest.`{x}`") for x in docs.columns])
